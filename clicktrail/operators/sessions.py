@@ -152,14 +152,18 @@ def _purchase_ids(vocab: Vocabulary) -> Column:
 
 
 def segment_table(
-    labelled: DataFrame, vocab: Vocabulary = DEFAULT, with_purchase_ids: bool = True
+    labelled: DataFrame,
+    vocab: Vocabulary = DEFAULT,
+    with_purchase_ids: bool = True,
+    with_stats: bool = False,
 ) -> DataFrame:
     """One row per (user, segment) with closed, last-open labels and status.
 
     ``labelled`` is the output of ``labelled_session_events``. Every
     aggregate here has a map-side partial form, so the shuffle carries one
     small row per segment and task. ``purchaseIds`` is collected only when
-    asked for: the attribution path never needs the arrays.
+    asked for: the attribution path never needs the arrays. ``with_stats``
+    adds the event count and the first and last event time.
     """
     is_open = F.col("eventType") == vocab.open_event
     is_purchase = F.col("eventType") == vocab.purchase_event
@@ -170,6 +174,13 @@ def segment_table(
     ]
     if with_purchase_ids:
         aggs.append(_purchase_ids(vocab).alias("purchaseIds"))
+    stats = ["events", "firstTime", "lastTime"] if with_stats else []
+    if with_stats:
+        aggs += [
+            F.count(F.lit(1)).alias("events"),
+            F.min("eventTime").alias("firstTime"),
+            F.max("eventTime").alias("lastTime"),
+        ]
     seg = labelled.groupBy(*SEGMENT_KEYS).agg(*aggs)
     local = (
         F.when(~F.col("closed"), F.lit(UNCLOSED))
@@ -197,10 +208,12 @@ def segment_table(
         user_id_from_keys(),
         "closed",
         F.col("_open").isNotNull().alias("hasOpen"),
+        F.col("_open.pos").alias("openPos"),
         F.col("_open.campaignId").alias("campaignId"),
         F.col("_open.channelId").alias("channelId"),
         "_purchases",
         *(["purchaseIds"] if with_purchase_ids else []),
+        *stats,
         "status",
     )
 

@@ -9,10 +9,16 @@ from __future__ import annotations
 import pytest
 
 from clicktrail.plans import (
+    activity,
+    activity_sql,
     attribution,
     attribution_sql,
     events,
     events_sql,
+    quality,
+    quality_sql,
+    reconciliation,
+    reconciliation_sql,
     sessions,
     sessions_sql,
 )
@@ -45,6 +51,25 @@ CASES = [
     ("channel_sessions_tagged", events.channel_sessions_tagged, events_sql.CHANNEL_SESSIONS_TAGGED, False),
     ("top_channel", events.top_channel, events_sql.TOP_CHANNEL, True),
     ("top_channel_tagged", events.top_channel_tagged, events_sql.TOP_CHANNEL_TAGGED, True),
+    ("dedup_events", quality.dedup_events, quality_sql.DEDUP_EVENTS, False),
+    ("purchases_dedup", quality.purchases_dedup, quality_sql.PURCHASES_DEDUP, False),
+    ("billing_conflicts", quality.billing_conflicts, quality_sql.BILLING_CONFLICTS, False),
+    ("event_validation", quality.event_validation, quality_sql.EVENT_VALIDATION, False),
+    ("late_events", quality.late_events, quality_sql.LATE_EVENTS, False),
+    ("heavy_users", quality.heavy_users, quality_sql.HEAVY_USERS, False),
+    ("unattributed_purchases", reconciliation.unattributed_purchases, reconciliation_sql.UNATTRIBUTED_PURCHASES, False),
+    ("revenue_by_status", reconciliation.revenue_by_status, reconciliation_sql.REVENUE_BY_STATUS, False),
+    ("unmatched_purchase_events", reconciliation.unmatched_purchase_events, reconciliation_sql.UNMATCHED_PURCHASE_EVENTS, False),
+    ("billing_delay", reconciliation.billing_delay, reconciliation_sql.BILLING_DELAY, False),
+    ("user_purchase_summary", reconciliation.user_purchase_summary, reconciliation_sql.USER_PURCHASE_SUMMARY, False),
+    ("users_without_sessions", reconciliation.users_without_sessions, reconciliation_sql.USERS_WITHOUT_SESSIONS, False),
+    ("campaign_conversion", reconciliation.campaign_conversion, reconciliation_sql.CAMPAIGN_CONVERSION, False),
+    ("session_stats", activity.session_stats, activity_sql.SESSION_STATS, False),
+    ("campaign_reach", activity.campaign_reach, activity_sql.CAMPAIGN_REACH, False),
+    ("daily_active_users", activity.daily_active_users, activity_sql.DAILY_ACTIVE_USERS, False),
+    ("hourly_event_counts", activity.hourly_event_counts, activity_sql.HOURLY_EVENT_COUNTS, False),
+    ("campaign_funnel", activity.campaign_funnel, activity_sql.CAMPAIGN_FUNNEL, False),
+    ("channel_paths", activity.channel_paths, activity_sql.CHANNEL_PATHS, False),
 ]
 
 
