@@ -156,6 +156,8 @@ def segment_table(
     vocab: Vocabulary = DEFAULT,
     with_purchase_ids: bool = True,
     with_stats: bool = False,
+    prior: DataFrame | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per (user, segment) with closed, last-open labels and status.
 
@@ -163,7 +165,10 @@ def segment_table(
     aggregate here has a map-side partial form, so the shuffle carries one
     small row per segment and task. ``purchaseIds`` is collected only when
     asked for: the attribution path never needs the arrays. ``with_stats``
-    adds the event count and the first and last event time.
+    adds the event count and the first and last event time. ``prior``
+    (user keys and a boolean ``_priorAttributed``) tells which users had an
+    attributed segment before these events, for stepwise processing;
+    ``extra`` are further named aggregates kept in the output.
     """
     is_open = F.col("eventType") == vocab.open_event
     is_purchase = F.col("eventType") == vocab.purchase_event
@@ -181,6 +186,8 @@ def segment_table(
             F.min("eventTime").alias("firstTime"),
             F.max("eventTime").alias("lastTime"),
         ]
+    extra = extra or {}
+    aggs += [agg.alias(name) for name, agg in extra.items()]
     seg = labelled.groupBy(*SEGMENT_KEYS).agg(*aggs)
     local = (
         F.when(~F.col("closed"), F.lit(UNCLOSED))
@@ -193,15 +200,14 @@ def segment_table(
         .groupBy(*USER_KEYS)
         .agg(F.min("segment").alias("_first"))
     )
-    undecided = (
-        seg.where(F.col("status").isNull())
-        .join(first_attributed, USER_KEYS, "left")
-        .withColumn(
-            "status",
-            F.when(F.col("_first") < F.col("segment"), F.lit(ORPHAN)).otherwise(F.lit(LEADING)),
-        )
-        .drop("_first")
-    )
+    undecided = seg.where(F.col("status").isNull()).join(first_attributed, USER_KEYS, "left")
+    earlier = F.coalesce(F.col("_first") < F.col("segment"), F.lit(False))
+    if prior is not None:
+        undecided = undecided.join(prior.select(*USER_KEYS, "_priorAttributed"), USER_KEYS, "left")
+        earlier = earlier | F.coalesce(F.col("_priorAttributed"), F.lit(False))
+    undecided = undecided.withColumn(
+        "status", F.when(earlier, F.lit(ORPHAN)).otherwise(F.lit(LEADING))
+    ).drop("_first", "_priorAttributed")
     decided = seg.where(F.col("status").isNotNull())
     return decided.unionByName(undecided).select(
         *SEGMENT_KEYS,
@@ -214,6 +220,7 @@ def segment_table(
         "_purchases",
         *(["purchaseIds"] if with_purchase_ids else []),
         *stats,
+        *extra.keys(),
         "status",
     )
 
