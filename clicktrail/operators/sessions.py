@@ -80,6 +80,8 @@ def number_events(
     ``events`` may be the session events or the whole clickstream; only
     app_close rows advance the segment. Keeps the internal user keys.
     """
+    if not tuning.chunk_seconds:
+        return _number_whole_users(events, vocab)
     width = float(tuning.chunk_seconds) * 1_000_000.0
     ev = with_user_keys(events).withColumns(
         {
@@ -128,6 +130,19 @@ def number_events(
     )
 
 
+def _number_whole_users(events: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """``number_events`` with one window per user, for inputs known to be small."""
+    is_close = F.coalesce((F.col("eventType") == vocab.close_event).cast("long"), F.lit(0))
+    in_user = Window.partitionBy(*USER_KEYS).orderBy(*event_order())
+    return with_user_keys(events).select(
+        "*",
+        F.row_number().over(in_user).alias("pos"),
+        F.coalesce(
+            F.sum(is_close).over(in_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("segment"),
+    )
+
+
 def labelled_session_events(
     clicks: DataFrame, vocab: Vocabulary = DEFAULT, tuning: Tuning = TUNING
 ) -> DataFrame:

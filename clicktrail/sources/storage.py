@@ -48,3 +48,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a DataFrame write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the ``batch=<id>`` subfolders of ``folder`` whose write finished, ascending."""
+    if not path_exists(spark, folder):
+        return []
+    fs, p = _fs_path(spark, folder)
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            if is_committed(spark, f"{folder.rstrip('/')}/{name}"):
+                ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a scratch folder that the calling job created in this run."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
