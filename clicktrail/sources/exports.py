@@ -149,7 +149,7 @@ def good_rows(lines: DataFrame, schema: ExportSchema) -> DataFrame:
 def folder_date(file_name: Column) -> Column:
     """The delivery day encoded in an export path (``exports/<kind>/<yyyy-MM-dd>/...``)."""
     day = F.regexp_extract(file_name, r"/(\d{4}-\d{2}-\d{2})/", 1)
-    return F.try_to_date(day, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(day, "yyyy-MM-dd")
 
 
 def export_redelivery(lines: DataFrame) -> DataFrame:
