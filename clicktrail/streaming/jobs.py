@@ -22,9 +22,8 @@ from clicktrail.config import DEFAULT, TUNING, Tuning, Vocabulary
 from clicktrail.functions.top import top_by_count
 from clicktrail.operators import incremental as inc
 from clicktrail.operators import reports
-from clicktrail.operators import sessions as S
 from clicktrail.operators.quality import CLICK_KEY
-from clicktrail.sources.storage import committed_batches, remove_folder
+from clicktrail.sources.storage import committed_batches
 from clicktrail.sources.tables import CLICKSTREAM_SCHEMA, PURCHASES_SCHEMA
 
 BILLING = ["purchaseId", "purchaseTime", "billingCost", "isConfirmed"]
@@ -59,32 +58,6 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Colum
     return cond
 
 
-def _session_step(
-    spark: SparkSession,
-    clicks: DataFrame,
-    root: str,
-    batch_id: int,
-    vocab: Vocabulary,
-    tuning: Tuning,
-) -> DataFrame:
-    """Advances the session state by one micro-batch of clicks and writes it."""
-    arrived = clicks.select(*inc.RAW)
-    earlier = _read_before(spark, f"{root}/received", batch_id, CLICKSTREAM_SCHEMA).drop("batch")
-    done = [b for b in committed_batches(spark, f"{root}/steps") if b < batch_id]
-    state = (
-        inc.read_state(spark, root, f"batch={done[-1]}")
-        if done
-        else inc.empty_state(spark, arrived)
-    )
-    name = f"batch={batch_id}"
-    _, work = inc.step_folders(root, name)
-    step = inc.advance(arrived, earlier, state, work, vocab, tuning)
-    arrived.write.mode("overwrite").parquet(f"{root}/received/{name}")
-    inc.write_step(step, root, name)
-    remove_folder(spark, work)
-    return inc.read_steps(spark, root, name)
-
-
 def start_sessions(
     clicks: DataFrame,
     root: str,
@@ -100,7 +73,7 @@ def start_sessions(
     spark = clicks.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _session_step(spark, batch, root, batch_id, vocab, tuning)
+        inc.session_step(spark, root, batch_id, batch, vocab, tuning)
 
     return (
         clicks.writeStream.foreachBatch(process)
@@ -132,16 +105,6 @@ def attribution_feed(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
     return click_rows.unionByName(billing_rows)
 
 
-def _entries(sessions: DataFrame) -> DataFrame:
-    return sessions.select(
-        *S.USER_KEYS,
-        "sessionId",
-        "campaignId",
-        "channelId",
-        F.explode("purchaseIds").alias("purchaseId"),
-    )
-
-
 def start_attribution(
     clicks: DataFrame,
     purchases: DataFrame,
@@ -163,25 +126,15 @@ def start_attribution(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        step = _session_step(
-            spark, batch.where(F.col("kind") == "click"), root, batch_id, vocab, tuning
-        )
-        arrived_billing = batch.where(F.col("kind") == "billing").select(*BILLING)
-        arrived_billing.write.mode("overwrite").parquet(f"{root}/billing/batch={batch_id}")
-        billing = _read_before(spark, f"{root}/billing", batch_id, PURCHASES_SCHEMA, True)
-        new_sessions = step.where(F.col("kind") == inc.SESSION)
-        recomputed = step.where(F.col("kind") == inc.RESET).select(*S.USER_KEYS)
-        done = [b for b in committed_batches(spark, f"{root}/steps") if b < batch_id]
-        earlier_steps = inc.read_emitted(spark, root).where(F.col("batch").isin(done))
-        earlier_sessions = inc.current_sessions(earlier_steps).join(
-            recomputed, S.USER_KEYS, "left_anti"
-        )
-        rows = (
-            _entries(new_sessions)
-            .join(billing.drop("batch"), "purchaseId")
-            .unionByName(_entries(earlier_sessions).join(arrived_billing, "purchaseId"))
+        inc.attribution_step(
+            spark,
+            root,
+            batch_id,
+            batch.where(F.col("kind") == "click"),
+            batch.where(F.col("kind") == "billing"),
+            vocab,
+            tuning,
         )
-        rows.write.mode("overwrite").parquet(f"{root}/attribution/batch={batch_id}")
         reports.campaign_revenue(read_attribution(spark, root)).write.mode("overwrite").parquet(
             f"{root}/campaign_revenue"
         )
@@ -192,25 +145,7 @@ def start_attribution(
 
 def read_attribution(spark: SparkSession, root: str) -> DataFrame:
     """The current attribution rows of an attribution stream."""
-    rows = spark.read.parquet(f"{root}/attribution")
-    resets = (
-        inc.read_emitted(spark, root)
-        .where(F.col("kind") == inc.RESET)
-        .groupBy(*S.USER_KEYS)
-        .agg(F.max("batch").alias("_reset"))
-    )
-    current = rows.join(resets, S.USER_KEYS, "left").where(
-        F.col("_reset").isNull() | (F.col("batch") >= F.col("_reset"))
-    )
-    return current.select(
-        "purchaseId",
-        "purchaseTime",
-        "billingCost",
-        "isConfirmed",
-        "sessionId",
-        "campaignId",
-        "channelId",
-    )
+    return inc.read_attribution(spark, root)
 
 
 def read_campaign_revenue(spark: SparkSession, root: str) -> DataFrame:
