@@ -29,6 +29,12 @@ ORDER BY purchaseTime NULLS FIRST, purchaseId NULLS FIRST, sessionId NULLS FIRST
          billingCost NULLS FIRST, isConfirmed NULLS FIRST
 """
 
+# The attribution rows without their order.
+ATTRIBUTION_ROWS = ATTRIBUTION_CTE + """
+SELECT purchaseId, purchaseTime, billingCost, isConfirmed, sessionId, campaignId, channelId
+FROM attr
+"""
+
 CAMPAIGN_REVENUE = ATTRIBUTION_CTE + """
 SELECT campaignId, CAST(sum(CAST(billingCost AS DECIMAL(38, 6))) AS DOUBLE) AS sumBillingCost
 FROM confirmed

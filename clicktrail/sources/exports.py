@@ -146,6 +146,38 @@ def good_rows(lines: DataFrame, schema: ExportSchema) -> DataFrame:
     )
 
 
+def read_tsv(spark, path: str, schema: ExportSchema) -> DataFrame:
+    """Reads tab-separated files with a header straight from storage.
+
+    Spark's CSV reader splits the files in parallel; quoting is turned off
+    because raw JSON fields contain quote characters. Every field is read as
+    text and then typed with the same lenient rules as ``read_export``, so
+    both readers give the same rows. Empty lines are skipped, and carriage
+    returns before line ends are dropped.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    text_schema = StructType([StructField(name, StringType()) for name in schema.names])
+    raw = (
+        spark.read.schema(text_schema)
+        .option("sep", "\t")
+        .option("header", True)
+        .option("quote", "\u0000")
+        .option("escape", "\u0000")
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "\u0000")
+        .csv(path)
+    )
+    last = schema.names[-1]
+    raw = raw.withColumn(last, F.regexp_replace(F.col(last), "\r$", ""))
+    return raw.select(
+        F.input_file_name().alias("fileName"),
+        *[typed(F.col(name), t).alias(name) for name, t in schema.columns],
+    )
+
+
 def folder_date(file_name: Column) -> Column:
     """The delivery day encoded in an export path (``exports/<kind>/<yyyy-MM-dd>/...``)."""
     day = F.regexp_extract(file_name, r"/(\d{4}-\d{2}-\d{2})/", 1)

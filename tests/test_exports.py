@@ -75,3 +75,19 @@ def test_redelivered_copy_is_found(spark):
     rows += [(c, 1, "h"), (c, 2, "z"), (c, 3, "x\ty")]
     got = sorted(tuple(r) for r in x.export_redelivery(lines_df(spark, rows)).collect())
     assert got == [(b, b, 3), (a, b, 3)]
+
+
+def test_reading_files_gives_the_same_rows_as_the_line_table(spark, sf001, scratch_dir):
+    lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
+    files = [r.fileName for r in lines.select("fileName").distinct().collect()]
+    for prefix, schema in (("exports/clickstream/", x.CLICKSTREAM_EXPORT), ("exports/purchases/", x.PURCHASES_EXPORT)):
+        name = sorted(f for f in files if f.startswith(prefix))[3]
+        body = [r.line for r in lines.where(lines.fileName == name).orderBy("lineNumber").collect()]
+        path = f"{scratch_dir}/{prefix.strip('/').replace('/', '_')}.tsv"
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(body))
+        got = x.read_tsv(spark, path, schema).drop("fileName")
+        want = x.read_export(lines.where(lines.fileName == name), schema).drop("fileName", "lineNumber")
+        assert sorted(normalized(map(tuple, got.collect())), key=repr) == sorted(
+            normalized(map(tuple, want.collect())), key=repr
+        )
