@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.config import DEFAULT, TUNING, Tuning, Vocabulary
 from clicktrail.functions.attributes import attribute, parse_attributes
+from clicktrail.functions.time import utc_day, utc_hour
 from clicktrail.operators import sessions as S
 from clicktrail.operators.events import session_starts, with_session_labels
 
@@ -72,7 +73,7 @@ def daily_active_users(clicks: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFr
     """Distinct users, events and opens per UTC day of event time."""
     return (
         clicks.where(F.col("eventTime").isNotNull())
-        .groupBy(F.to_date("eventTime").alias("day"))
+        .groupBy(utc_day("eventTime").alias("day"))
         .agg(
             F.count_distinct("userId").alias("users"),
             F.count(F.lit(1)).alias("events"),
@@ -85,7 +86,7 @@ def hourly_event_counts(clicks: DataFrame) -> DataFrame:
     """Events and distinct users per hour of event time and event type."""
     return (
         clicks.where(F.col("eventTime").isNotNull())
-        .groupBy(F.date_trunc("hour", "eventTime").alias("windowStart"), "eventType")
+        .groupBy(utc_hour("eventTime").alias("windowStart"), "eventType")
         .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("userId").alias("users"))
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clicktrail.config import DEFAULT, Vocabulary
 from clicktrail.functions.attributes import attribute, parse_attributes
 from clicktrail.functions.money import money_sum
+from clicktrail.functions.time import utc_day
 from clicktrail.functions.top import top_by_count
 from clicktrail.operators.events import confirmed_purchases, session_starts
 
@@ -76,7 +77,7 @@ def campaign_revenue_daily(attribution: DataFrame) -> DataFrame:
     """Confirmed revenue per campaign per UTC billing day."""
     return (
         confirmed_purchases(attribution)
-        .withColumn("day", F.to_date(F.col("purchaseTime")))
+        .withColumn("day", utc_day("purchaseTime"))
         .groupBy("campaignId", "day")
         .agg(F.count(F.lit(1)).alias("purchases"), money_sum("billingCost").alias("revenue"))
     )

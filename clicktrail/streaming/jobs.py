@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clicktrail.config import DEFAULT, TUNING, Tuning, Vocabulary
+from clicktrail.functions.time import utc_hour
 from clicktrail.functions.top import top_by_count
 from clicktrail.operators import incremental as inc
 from clicktrail.operators import reports
@@ -214,7 +215,7 @@ def start_event_counts(clicks: DataFrame, root: str, checkpoint: str) -> Streami
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("eventTime").isNotNull()).select(
-            F.date_trunc("hour", "eventTime").alias("windowStart"), "eventType", "userId"
+            utc_hour("eventTime").alias("windowStart"), "eventType", "userId"
         )
         events = rows.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("events"))
         triples = rows.where(F.col("userId").isNotNull()).distinct()
