@@ -59,7 +59,8 @@ class Tuning:
 
     chunk_seconds: width of the time chunks a user's events are split into
         before numbering them. A user holding a large share of all rows is
-        then spread over many tasks instead of being sorted in one.
+        then spread over many tasks instead of being sorted in one. Zero
+        numbers each user in a single window, for inputs known to be small.
     money_scale: decimal places kept when summing money; sums are computed
         exactly in decimal and returned as double, so they do not depend on
         row order or partitioning.
