@@ -211,12 +211,12 @@ def export_redelivery(lines: DataFrame) -> DataFrame:
     mine = lines.join(candidates.select("fileName", "group"), "fileName").select(
         "fileName", "group", "lineNumber", "line"
     )
-    reference = lines.select(
-        F.col("fileName").alias("group"), "lineNumber", F.col("line").alias("_ref")
+    leader_lines = lines.select(
+        F.col("fileName").alias("group"), "lineNumber", F.col("line").alias("_leader")
     )
     same = (
-        mine.join(reference, ["group", "lineNumber"])
-        .where(F.col("line") == F.col("_ref"))
+        mine.join(leader_lines, ["group", "lineNumber"])
+        .where(F.col("line") == F.col("_leader"))
         .groupBy("fileName")
         .agg(F.count(F.lit(1)).alias("_same"))
     )
