@@ -55,10 +55,14 @@ def with_session_labels(events: DataFrame, vocab: Vocabulary = DEFAULT) -> DataF
     A missing map or key gives the sentinel label; a key present with JSON
     null stays NULL. Other events get NULL in all three columns.
     """
-    m = parse_json("attributes")
     is_open = F.col("eventType") == vocab.open_event
     is_purchase = F.col("eventType") == vocab.purchase_event
-    return events.withColumns(
+    # Parse once per event in its own projection; the labels below read the
+    # map three times, and inside CASE branches a repeated parse would run
+    # once per branch.
+    parsed = events.withColumn("_attrs", F.when(is_open | is_purchase, parse_json("attributes")))
+    m = F.col("_attrs")
+    return parsed.withColumns(
         {
             "campaignId": F.when(is_open, attribute_or(m, vocab.campaign_key, vocab.unknown_campaign)),
             "channelId": F.when(is_open, attribute_or(m, vocab.channel_key, vocab.unknown_channel)),
@@ -66,7 +70,7 @@ def with_session_labels(events: DataFrame, vocab: Vocabulary = DEFAULT) -> DataF
                 is_purchase, attribute_or(m, vocab.purchase_key, vocab.unknown_purchase)
             ),
         }
-    )
+    ).drop("_attrs")
 
 
 def attribute_defaults(clicks: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
