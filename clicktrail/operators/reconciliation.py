@@ -7,7 +7,7 @@ built-in aggregates, so a hot id or user is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.config import DEFAULT, TUNING, Tuning, Vocabulary
@@ -94,9 +94,7 @@ def unmatched_purchase_events(
 ) -> DataFrame:
     """Entries of emitted sessions whose purchase id has no billing record."""
     labelled = S.labelled_session_events(clicks, vocab, tuning)
-    events = S.session_purchase_events(labelled, vocab)
-    in_session = Window.partitionBy(*S.SEGMENT_KEYS).orderBy("pos")
-    entries = events.withColumn("idx", F.row_number().over(in_session).cast("int"))
+    entries = S.session_purchase_events(labelled, vocab)
     billed = purchases.select("purchaseId").distinct()
     return entries.join(billed, "purchaseId", "left_anti").select(
         "userId", "segment", "idx", "purchaseId", "campaignId", "channelId"

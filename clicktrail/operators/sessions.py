@@ -406,17 +406,38 @@ def session_purchases(
 
 
 def session_purchase_events(labelled: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
-    """Purchase events joined to their emitted session (internal keys kept).
+    """Purchase events of emitted sessions, one row per event (internal keys kept).
 
-    Built without per-session arrays: the segment statuses are computed from
-    partial aggregates and joined back to the purchase events on
-    (user, segment), so no row ever holds a whole session or user.
+    The events travel inside the segment aggregate as a small sorted array
+    per segment, so the numbering of events runs once and no second shuffle
+    of purchase events is needed; ``idx`` is the event's 1-based place among
+    the session's purchases.
     """
-    seg = segment_table(labelled, vocab, with_purchase_ids=False)
-    sessions = emitted_sessions(seg, vocab).select(
-        *SEGMENT_KEYS, "sessionId", "campaignId", "channelId", "status"
+    is_purchase = F.col("eventType") == vocab.purchase_event
+    events = F.sort_array(
+        F.collect_list(F.when(is_purchase, F.struct("pos", "eventTime", "purchaseId")))
+    )
+    seg = segment_table(
+        labelled, vocab, with_purchase_ids=False, extra={"_purchaseEvents": events}
     )
-    purchases = labelled.where(F.col("eventType") == vocab.purchase_event).select(
-        *SEGMENT_KEYS, "userId", "pos", "eventTime", "purchaseId"
+    sessions = emitted_sessions(seg, vocab)
+    return sessions.select(
+        *SEGMENT_KEYS,
+        "userId",
+        "sessionId",
+        "campaignId",
+        "channelId",
+        "status",
+        F.posexplode("_purchaseEvents").alias("_i", "_e"),
+    ).select(
+        *SEGMENT_KEYS,
+        "userId",
+        F.col("_e.pos").alias("pos"),
+        F.col("_e.eventTime").alias("eventTime"),
+        F.col("_e.purchaseId").alias("purchaseId"),
+        (F.col("_i") + 1).cast("int").alias("idx"),
+        "sessionId",
+        "campaignId",
+        "channelId",
+        "status",
     )
-    return purchases.join(sessions, SEGMENT_KEYS)
