@@ -62,15 +62,19 @@ def with_session_labels(events: DataFrame, vocab: Vocabulary = DEFAULT) -> DataF
     # once per branch.
     parsed = events.withColumn("_attrs", F.when(is_open | is_purchase, parse_json("attributes")))
     m = F.col("_attrs")
-    return parsed.withColumns(
-        {
-            "campaignId": F.when(is_open, attribute_or(m, vocab.campaign_key, vocab.unknown_campaign)),
-            "channelId": F.when(is_open, attribute_or(m, vocab.channel_key, vocab.unknown_channel)),
-            "purchaseId": F.when(
-                is_purchase, attribute_or(m, vocab.purchase_key, vocab.unknown_purchase)
-            ),
-        }
-    ).drop("_attrs")
+    kept = [c for c in events.columns if c not in ("campaignId", "channelId", "purchaseId")]
+    return parsed.select(
+        *kept,
+        F.when(is_open, attribute_or(m, vocab.campaign_key, vocab.unknown_campaign)).alias(
+            "campaignId"
+        ),
+        F.when(is_open, attribute_or(m, vocab.channel_key, vocab.unknown_channel)).alias(
+            "channelId"
+        ),
+        F.when(is_purchase, attribute_or(m, vocab.purchase_key, vocab.unknown_purchase)).alias(
+            "purchaseId"
+        ),
+    )
 
 
 def attribute_defaults(clicks: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:

@@ -83,8 +83,10 @@ def number_events(
     if not tuning.chunk_seconds:
         return _number_whole_users(events, vocab)
     width = float(tuning.chunk_seconds) * 1_000_000.0
-    ev = with_user_keys(events).withColumns(
+    ev = events.withColumns(
         {
+            "_uk": F.coalesce(F.col("userId"), F.lit("")),
+            "_un": F.col("userId").isNull(),
             "_chunk": F.coalesce(
                 F.floor(F.unix_micros("eventTime") / F.lit(width)).cast("long"),
                 F.lit(_MIN_LONG),
@@ -118,15 +120,12 @@ def number_events(
             F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_seg0"),
         )
     )
-    return (
-        numbered.join(offsets, chunk_keys)
-        .withColumns(
-            {
-                "pos": F.col("_pos0") + F.col("_rank"),
-                "segment": F.col("_seg0") + F.coalesce(F.col("_closes_in"), F.lit(0)),
-            }
-        )
-        .drop("_chunk", "_close", "_rank", "_closes_in", "_pos0", "_seg0")
+    kept = [c for c in events.columns if c not in USER_KEYS]
+    return numbered.join(offsets, chunk_keys).select(
+        *kept,
+        *USER_KEYS,
+        (F.col("_pos0") + F.col("_rank")).alias("pos"),
+        (F.col("_seg0") + F.coalesce(F.col("_closes_in"), F.lit(0))).alias("segment"),
     )
 
 
