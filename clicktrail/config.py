@@ -64,10 +64,13 @@ class Tuning:
     money_scale: decimal places kept when summing money; sums are computed
         exactly in decimal and returned as double, so they do not depend on
         row order or partitioning.
+    history_buckets: buckets by user of the rows a stepwise job has
+        received; a user hit by late rows is recomputed from its bucket only.
     """
 
     chunk_seconds: int = 900
     money_scale: int = 6
+    history_buckets: int = 32
 
 
 TUNING = Tuning()
