@@ -6,16 +6,39 @@ Each job applies its operator to the whole table and returns compact columns
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import exact_dedup, language, quality, toxicity
+from clicktrail.llm import byte_bpe, exact_dedup, language, packing, quality, toxicity
 from clicktrail.llm.tables import fold, load
 
 #: From this score on a document counts as toxic, or as good.
 DECISION_SCORE = 0.3
 
 
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level BPE of each document: number of tokens, SHA-256 of the ids and of the bytes they decode to."""
+    ranks = _tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
+    encoded = byte_bpe.encode_documents(load(spark, data_dir, "documents"), ranks, decoded=True)
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each document's pieces in training sequences of 2,048 tokens."""
+    return packing.pack(load(spark, data_dir, "documents"), _tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the copy that stays, the number of copies and the text's SHA-256."""
     return exact_dedup.exact_duplicates(load(spark, data_dir, "documents"))

@@ -69,7 +69,7 @@ def _weigh(doc: np.ndarray, value: np.ndarray, gram: np.ndarray, toxic: np.ndarr
     return weights, bias
 
 
-def fit(texts: Texts, toxic: np.ndarray, prior: float, steps: int = 80, sure: float = 4.0) -> ToxicityModel:
+def fit(texts: Texts, toxic: np.ndarray, prior: float, steps: int = 80, sure: float = 3.0) -> ToxicityModel:
     """Fits the model on a sample of texts, ``toxic`` being 1 or 0 for each.
 
     ``prior`` is the share of toxic documents among all, which the sample need
