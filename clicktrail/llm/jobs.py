@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import byte_bpe, exact_dedup, language, packing, quality, toxicity
+from clicktrail.llm import byte_bpe, exact_dedup, language, packing, quality, suffix_array, suffix_tree, toxicity
 from clicktrail.llm.tables import fold, load
 
 #: From this score on a document counts as toxic, or as good.
@@ -34,6 +34,18 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document the words left after those go that an earlier document has in a row of 50."""
+    out = suffix_tree.remove_repeated_words(load(spark, data_dir, "documents"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document the bytes left after those go that repeat anywhere in a string of 400."""
+    out = suffix_array.remove_repeated_bytes(load(spark, data_dir, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of each document's pieces in training sequences of 2,048 tokens."""
     return packing.pack(load(spark, data_dir, "documents"), _tokenizer_file("word_bpe_49k.json", tokenizer_dir))

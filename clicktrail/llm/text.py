@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: The bytes that separate words: space, and tab to carriage return.
 IS_SPACE = np.zeros(256, dtype=bool)
