@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import byte_bpe, exact_dedup, language, packing, quality, suffix_array, suffix_tree, toxicity
+from clicktrail.llm import byte_bpe, exact_dedup, jaccard_join, language, packing, quality, suffix_array, suffix_tree, toxicity, vector_search
 from clicktrail.llm.tables import fold, load
 
 #: From this score on a document counts as toxic, or as good.
@@ -56,6 +56,17 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(load(spark, data_dir, "documents"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share 85 % of their sequences of four words."""
+    return jaccard_join.near_duplicates(load(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best-scoring other vectors for every vector whose id is divisible by 20."""
+    vectors = load(spark, data_dir, "embeddings")
+    return vector_search.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document; one fold in five is never learned from."""
     docs = load(spark, data_dir, "documents")

@@ -127,13 +127,14 @@ def _bytes(column: pa.Array) -> tuple[bytes, np.ndarray]:
 BYTES = Symbols(_byte_values, _bytes, 1)
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRAM, as_text: bool = False) -> DataFrame:
     """Removes every byte covered by a ``window``-byte string that also starts anywhere else, in the same document or another.
 
     All occurrences go, and strings are judged on the input. Takes ``doc_id``
     (unique) and ``text`` and ignores other columns; a null text counts as
     empty. Returns doc_id, kept (the remaining bytes, which may break a
-    character at a cut), n_bytes, n_removed and n_spans (removed runs).
+    character at a cut), n_bytes, n_removed and n_spans (removed runs). With
+    ``as_text``, kept is a string without such broken characters.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = docs.where(F.octet_length("text") >= window).select(
@@ -149,9 +150,11 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRA
                 cuts = merged(own or [], window)
                 edges = [0, *(x for cut in cuts for x in cut), end - begin]
                 kept = b"".join(data[begin + a : begin + b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((kept, end - begin, end - begin - len(kept), len(cuts)))
-            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+                sizes = (end - begin, end - begin - len(kept), len(cuts))
+                rows.append((kept.decode(errors="ignore") if as_text else kept, *sizes))
+            kinds = [pa.string() if as_text else pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return docs.join(runs, "doc_id", "left").mapInArrow(remove, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    schema = f"doc_id bigint, kept {'string' if as_text else 'binary'}, n_bytes bigint, n_removed bigint, n_spans bigint"
+    return docs.join(runs, "doc_id", "left").mapInArrow(remove, schema)

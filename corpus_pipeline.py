@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import exact_dedup, jobs, packing, toxicity
+from clicktrail.llm import exact_dedup, jaccard_join, jobs, packing, suffix_array, toxicity
 from clicktrail.llm.tables import fold, load, written
 
 
@@ -29,6 +29,19 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return docs.join(exact_dedup.exact_duplicates(docs).where("not kept"), "doc_id", "left_anti").select(docs.columns)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near copies."""
+    copies = jaccard_join.near_duplicates(docs).where("component_id != doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, without the passages of 400 bytes or more that occur more than once."""
+    left = suffix_array.remove_repeated_bytes(docs, as_text=True).select("doc_id", F.col("kept").alias("text"))
+    out = docs.drop("text", "n_chars").join(left, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+    return out.select(docs.columns)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of all documents with their places in sequences of 2,048 tokens."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -37,6 +50,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 STAGES = [
     ("toxicity", drop_toxic),
     ("exact dedup", drop_exact_copies),
+    ("near dedup", drop_near_copies),
+    ("passage dedup", cut_repeated_passages),
     ("packing", pack_sequences),
 ]
 
