@@ -42,7 +42,7 @@ CHUNK = 2000
 LEAF = 48
 
 #: Sets list all their shingles below this share of the hash range, so that a shingle missing there is known to be missing.
-LISTED = 0.15
+LISTED = 0.17
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -210,7 +210,13 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
         return pa.table({"region": region[keep], "node": node[keep]})
 
     groups = max(1, members.count() // 50_000)
-    return members.groupBy(F.pmod("region", F.lit(groups)).alias("group")).applyInArrow(prune, "region bigint, node bigint")
+    kept = members.groupBy(F.pmod("region", F.lit(groups)).alias("group")).applyInArrow(prune, "region bigint, node bigint")
+    # A region whose sets all have another as their largest has nothing to add: so it is with most regions of near copies.
+    node, region = Window.partitionBy("node"), Window.partitionBy("region")
+    kept = kept.withColumn("size", F.count("*").over(region))
+    kept = kept.withColumn("home", F.max(F.struct("size", "region")).over(node)["region"])
+    kept = kept.withColumn("low", F.min("home").over(region)).withColumn("high", F.max("home").over(region))
+    return kept.where("low != high or low = region").select("region", "node")
 
 
 def _ranges(values: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -241,15 +247,24 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     )
     pairs = pairs.select("region", "node", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"))
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            own = pa.array([s.tobytes() for s in shingle_sets(part.column("text"), size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("node"), own], ["node", "shingles"])
+    # One document of each set is read, and its shingles go straight to its regions.
+    wanted = sets.where("keys is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(pairs, "node")
+    wanted = wanted.groupBy("doc_id", "node").agg(F.collect_list(F.struct("region", "one", "two")).alias("places"))
 
-    wanted = sets.where("keys is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = wanted.join(regions.select("node").distinct(), "node")
-    full = docs.join(wanted, "doc_id").select("node", "text").mapInArrow(full_sets, "node bigint, shingles binary")
-    links = pairs.join(full, "node").groupBy("region", "one", "two").applyInArrow(_join_group(percent), "a bigint, b bigint")
+    def to_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            own = [s.tobytes() for s in shingle_sets(part.column("text"), size)]
+            nodes, places = part.column("node").to_pylist(), part.column("places").to_pylist()
+            for node, shingles, at in zip(nodes, own, places):
+                for i in range(0, len(at), 64):
+                    rows = [(p["region"], p["one"], p["two"], node, shingles) for p in at[i : i + 64]]
+                    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+                    columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+                    yield pa.RecordBatch.from_arrays(columns, ["region", "one", "two", "node", "shingles"])
+
+    placed = docs.join(wanted, "doc_id").select("text", "node", "places")
+    placed = placed.mapInArrow(to_regions, "region bigint, one int, two int, node bigint, shingles binary")
+    links = placed.groupBy("region", "one", "two").applyInArrow(_join_group(percent), "a bigint, b bigint")
 
     smallest = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     rooted = smallest.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
