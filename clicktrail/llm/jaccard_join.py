@@ -10,7 +10,8 @@ Jaccard distance is within a radius.
    merged by the smallest set in them.
 2. *Pruning.* Shingles that only one set has are surely missing from all others.
    A set with more of them than a link allows leaves its regions before any
-   shingles are moved.
+   shingles are moved, and every set leaves the regions that hold few of its
+   shingles, as long as linked sets keep one in common.
 3. *Joining a region.* Pivots are chosen among its documents, each document
    goes to the nearest, and documents within twice the radius of a border are
    replicated to both sides, by the triangle inequality. Regions are split
@@ -42,7 +43,7 @@ CHUNK = 2000
 LEAF = 48
 
 #: Sets list all their shingles below this share of the hash range, so that a shingle missing there is known to be missing.
-LISTED = 0.17
+LISTED = 0.2
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -181,14 +182,25 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
     lone = F.col("region") == F.col("high")
     listed = (F.col("key") >= 0) & (F.col("key") < int(LISTED * 2**64))
     places = written(
-        placed.groupBy("node", F.when(~lone, F.col("region")).alias("region")).agg(F.sum((lone & listed).cast("long")).alias("lone")),
+        placed.groupBy("node", F.when(~lone, F.col("region")).alias("region")).agg(F.sum(listed.cast("long")).alias("listed")),
         "jaccard-places",
     )
     # A set that several tasks listed has its shingles several times.
-    nodes = sets.where("keys is not null").groupBy("node").agg(F.first("n").alias("n"), F.count("*").alias("times"))
-    lone_of = places.where("region is null").select("node", "lone")
-    nodes = nodes.join(lone_of, "node", "left").select("node", "n", F.coalesce(F.floor(F.col("lone") / F.col("times")), F.lit(0)).alias("lone"))
-    members = places.where("region is not null").select("region", "node").join(nodes, "node")
+    times = sets.where("keys is not null").groupBy("node").agg(F.first("n").alias("n"), F.count("*").alias("times"))
+    node = Window.partitionBy("node")
+    few_first = node.orderBy("listed", "region").rowsBetween(Window.unboundedPreceding, 0)
+    members = places.join(times, "node").select(
+        "node",
+        "region",
+        "n",
+        F.floor(F.coalesce(F.sum(F.when(F.col("region").isNull(), F.col("listed"))).over(node), F.lit(0)) / F.col("times")).alias("lone"),
+        F.floor(F.sum("listed").over(node) / F.col("times")).alias("own"),
+        (F.sum(F.when(F.col("region").isNotNull(), F.col("listed")).otherwise(0)).over(few_first) / F.col("times")).alias("left_out"),
+    )
+    # Linked sets share at least ``common`` listed shingles. If each leaves regions with less than half of that, some
+    # shared shingle is in a region that both keep.
+    common = F.col("own") - F.col("n") + F.ceil(F.col("n") * percent / 100)
+    members = members.where(F.col("region").isNotNull() & (2 * F.col("left_out") >= common)).select("region", "node", "n", "lone")
 
     def prune(group: pa.Table) -> pa.Table:
         region, node, n, lone = (group.column(c).to_numpy() for c in ("region", "node", "n", "lone"))
