@@ -2,7 +2,7 @@
 
 The rules of the typed sources: empty text is NULL; a timestamp is
 ``yyyy-MM-dd H:mm:ss`` with a one- or two-digit hour, a space or ``T``
-separator and an optional seconds fraction, read as UTC; a double is an
+separator and an optional seconds fraction of up to nine digits, read as UTC; a double is an
 integer or a decimal with a point (no thousands separators, no decimal
 comma); a boolean is true or false in any case. Text failing its type gives
 NULL. Each rule also has a validity test, used to quarantine bad lines.
@@ -25,7 +25,7 @@ def parse_timestamp(c: Column) -> Column:
     """Timestamp text -> timestamp (UTC), NULL when it does not parse."""
     text = F.regexp_replace(empty_to_null(c), _DATE_T, "$1 ")
     return F.try_to_timestamp(
-        F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd H:mm:ss[.SSSSSS] Z")
+        F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd H:mm:ss[.SSSSSSSSS] Z")
     )
 
 

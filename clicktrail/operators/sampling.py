@@ -22,11 +22,12 @@ def event_sample(clicks: DataFrame, fraction: float = 0.01, seed: int = 42) -> D
     """Each row kept independently with probability ``fraction``.
 
     Every event type (NULL included) is a stratum sampled at the same rate,
-    so each type keeps about ``fraction`` of its rows. ``rand(seed)`` is
-    seeded per input split, so the same seed over the same files gives the
-    same sample.
+    so each type keeps about ``fraction`` of its rows. ``clicks`` must be read
+    from files: the choice hashes the seed with a row's file and place in it,
+    so the same files give the same sample however they are split.
     """
-    return clicks.where(F.rand(seed) < F.lit(fraction))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return clicks.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 def session_duration_quantiles(

@@ -37,10 +37,11 @@ def export_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole attribution computed from the export files instead of the tables.
 
-    Lines rejected by the typed reading are left out; every delivered file
-    counts, re-delivered copies included, as a folder read would.
+    Every data line counts: a field that doesn't fit its type is NULL, so a
+    bad field never loses an event that ends or labels a session. Every
+    delivered file counts too, re-delivered copies included.
     """
     lines = load_export_lines(spark, data_dir)
-    clicks = x.good_rows(lines, x.CLICKSTREAM_EXPORT)
-    purchases = x.good_rows(lines, x.PURCHASES_EXPORT)
+    clicks = x.clickstream_source(lines)
+    purchases = x.purchases_source(lines)
     return attribute_purchases(clicks, purchases)

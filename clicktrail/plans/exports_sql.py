@@ -97,18 +97,10 @@ grouped AS (
 SELECT fileName, "group", lines FROM grouped WHERE copies > 1
 """
 
-# The attribution over the good lines of the exports, as views named like the tables.
-ATTRIBUTION_FROM_EXPORTS = PROBLEMS_CTE + """,
-click_events AS (
-    SELECT c.userId, c.eventId, c.eventTime, c.eventType, c.attributes
-    FROM cs c JOIN problems p ON p.fileName = c.fileName AND p.lineNumber = c.lineNumber
-    WHERE p.reason IS NULL
-),
-purchases AS (
-    SELECT b.purchaseId, b.purchaseTime, b.billingCost, b.isConfirmed
-    FROM ps b JOIN problems p ON p.fileName = b.fileName AND p.lineNumber = b.lineNumber
-    WHERE p.reason IS NULL
-),
+# The attribution over all data lines of the exports, as views named like the tables.
+ATTRIBUTION_FROM_EXPORTS = CLICKSTREAM_ROWS_CTE + """,
+click_events AS (SELECT userId, eventId, eventTime, eventType, attributes FROM cs),
+purchases AS (SELECT purchaseId, purchaseTime, billingCost, isConfirmed FROM ps),
 """ + SEGMENTS_CTE.replace("WITH ev AS", "ev AS", 1) + """
 SELECT p.purchaseId, p.purchaseTime, p.billingCost, p.isConfirmed,
        s.sessionId, s.campaignId, s.channelId

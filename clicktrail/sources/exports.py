@@ -61,7 +61,7 @@ EXPORT_SCHEMAS = (CLICKSTREAM_EXPORT, PURCHASES_EXPORT)
 
 def tsv_scan(lines: DataFrame, prefix: str = "exports/") -> DataFrame:
     """Data lines of the files under ``prefix`` split into fields."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     return (
         lines.where(F.col("fileName").startswith(prefix) & (F.col("lineNumber") != 1))
         .select("fileName", "lineNumber", text.alias("_text"))
@@ -110,7 +110,7 @@ def problem(schema: ExportSchema) -> Column:
 
 def validated(lines: DataFrame, schema: ExportSchema) -> DataFrame:
     """Typed rows of every data line with ``problem`` (NULL when the line fits)."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     split = (
         lines.where(F.col("fileName").startswith(schema.prefix) & (F.col("lineNumber") != 1))
         .withColumn("_text", text)
@@ -171,7 +171,7 @@ def read_tsv(spark, path: str, schema: ExportSchema) -> DataFrame:
         .csv(path)
     )
     last = schema.names[-1]
-    raw = raw.withColumn(last, F.regexp_replace(F.col(last), "\r$", ""))
+    raw = raw.withColumn(last, F.regexp_replace(F.col(last), r"\r\z", ""))
     return raw.select(
         F.input_file_name().alias("fileName"),
         *[typed(F.col(name), t).alias(name) for name, t in schema.columns],

@@ -1,98 +1,89 @@
-"""End to end from tab-separated files: attribution, top campaigns and top channels.
+"""From tab-separated files to the reports, with results worked out by hand.
 
-The files are made up for the test in the shape of the app's exports: one
-user with two sessions of campaign cmp1 on Facebook Ads and no purchase,
-then a cmp1 session on Google Ads with two purchases billed nine days
-later; a second user's cmp2 session on Yandex Ads runs past midnight and
-has one confirmed and one unconfirmed purchase.
+The two shoppers and their invoices are made up for the test. Ana opens the
+app twice and buys once. Bo first buys without ever having opened the app (the
+purchase is withheld), then buys twice in one session, then once more without
+an open (an orphan). One invoice was paid on the web and has no click.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
-from pyspark.sql import functions as F
-
 from clicktrail.operators.attribution import attribute_purchases
 from clicktrail.operators.reports import top_campaigns, top_channel
 from clicktrail.sources import exports as x
 
-CLICKS = """userId\teventId\teventTime\teventType\tattributes
-u1\tu1_e1\t2026-01-01 0:00:00\tapp_open\t{"campaign_id": "cmp1", "channel_id": "Facebook Ads"}
-u1\tu1_e2\t2026-01-01 0:00:05\tapp_close
-u1\tu1_e3\t2026-01-01 0:01:00\tapp_open\t{"campaign_id": "cmp1", "channel_id": "Facebook Ads"}
-u1\tu1_e4\t2026-01-01 0:01:30\tapp_close\t
-u1\tu1_e5\t2026-01-01 0:02:00\tapp_open\t{"campaign_id": "cmp1", "channel_id": "Google Ads"}
-u1\tu1_e6\t2026-01-01 0:02:10\tsearch_product\t
-u1\tu1_e7\t2026-01-01 0:02:20\tview_product_details\t{"product_id": "x"}
-u1\tu1_e8\t2026-01-01 0:03:00\tpurchase\t{"purchase_id": "p1"}
-u1\tu1_e9\t2026-01-01 0:03:30\tpurchase\t{"purchase_id": "p2"}
-u1\tu1_e10\t2026-01-01 0:04:00\tapp_close
-u2\tu2_e1\t2026-01-01 23:59:00\tapp_open\t{"campaign_id": "cmp2", "channel_id": "Yandex Ads"}
-u2\tu2_e2\t2026-01-01 23:59:30\tpurchase\t{"purchase_id": "p3"}
-u2\tu2_e3\t2026-01-02 0:00:30\tpurchase\t{"purchase_id": "p4"}
-u2\tu2_e4\t2026-01-02 0:01:00\tapp_close
-"""
 
-PURCHASES = """purchaseId\tpurchaseTime\tbillingCost\tisConfirmed\r
-p1\t2026-01-10 12:00:00\t1000.5\tTRUE\r
-p2\t2026-01-10 13:00:00\t130\tTRUE\r
-p3\t2026-01-01 23:59:40\t205\tTRUE\r
-p4\t2026-01-02 0:00:40\t30\tFALSE"""
+def _open(campaign, channel):
+    return "app_open", json.dumps({"campaign_id": campaign, "channel_id": channel})
+
+
+def _buy(invoice):
+    return "purchase", json.dumps({"purchase_id": invoice})
+
+
+CLOSE = ("app_close", "")
 
+CLICKS = [
+    ("bo", "8:00:00", _buy("inv1")),
+    ("bo", "8:01:00", CLOSE),
+    ("ana", "9:00:00", _open("spring", "radio")),
+    ("ana", "9:05:00", CLOSE),
+    ("ana", "10:00:00", _open("spring", "mail")),
+    ("ana", "10:02:00", _buy("inv7")),
+    ("ana", "10:03:00", CLOSE),
+    ("bo", "11:00:00", _open("autumn", "poster")),
+    ("bo", "11:10:00", _buy("inv2")),
+    ("bo", "11:11:00", _buy("inv3")),
+    ("bo", "11:12:00", CLOSE),
+    ("bo", "12:00:00", _buy("inv4")),
+    ("bo", "12:02:00", CLOSE),
+    ("bo", "13:00:00", _open("autumn", "poster")),
+]
 
-def _write(folder, name, text):
+INVOICES = [
+    ("inv1", "8:00:10", "99", "TRUE"),
+    ("inv7", "10:02:10.123456789", "20", "TRUE"),
+    ("inv2", "11:10:10", "5.5", "true"),
+    ("inv3", "11:11:10", "4", "FALSE"),
+    ("inv4", "12:00:10", "7", "TRUE"),
+    ("inv9", "14:00:00", "50", "TRUE"),
+]
+
+
+def _file(folder, name, header, rows, end="\n"):
     path = os.path.join(folder, name)
-    with open(path, "w", encoding="utf-8", newline="") as f:
-        f.write(text)
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write(end.join("\t".join(row) for row in [header, *rows]))
     return path
 
 
 def test_reports_from_tsv_files(spark, scratch_dir):
-    clicks = x.read_tsv(spark, _write(scratch_dir, "clicks.tsv", CLICKS), x.CLICKSTREAM_EXPORT)
-    purchases = x.read_tsv(spark, _write(scratch_dir, "purchases.tsv", PURCHASES), x.PURCHASES_EXPORT)
-    assert purchases.count() == 4 and clicks.count() == 14
-
-    rows = attribute_purchases(clicks, purchases).collect()
-    assert [(r.purchaseId, r.campaignId, r.channelId) for r in rows] == [
-        ("p3", "cmp2", "Yandex Ads"),
-        ("p4", "cmp2", "Yandex Ads"),
-        ("p1", "cmp1", "Google Ads"),
-        ("p2", "cmp1", "Google Ads"),
-    ]
-    ids = {r.purchaseId: r.sessionId for r in rows}
-    assert ids["p1"] == ids["p2"] and ids["p3"] == ids["p4"] and ids["p1"] != ids["p3"]
+    clicks = [(user, str(n), f"2026-05-04 {time}", *event) for n, (user, time, event) in enumerate(CLICKS)]
+    invoices = [(name, f"2026-05-04 {time}", *rest) for name, time, *rest in INVOICES]
+    clicks = x.read_tsv(spark, _file(scratch_dir, "c.tsv", x.CLICKSTREAM_EXPORT.names, clicks), x.CLICKSTREAM_EXPORT)
+    billing = x.read_tsv(spark, _file(scratch_dir, "p.tsv", x.PURCHASES_EXPORT.names, invoices, "\r\n"), x.PURCHASES_EXPORT)
 
-    attribution = attribute_purchases(clicks, purchases, ordered=False)
-    assert [tuple(r) for r in top_campaigns(attribution).collect()] == [
-        ("cmp1", 1130.5),
-        ("cmp2", 205.0),
+    attribution = attribute_purchases(clicks, billing)
+    assert [(r.purchaseId, r.campaignId, r.channelId) for r in attribution.collect()] == [
+        ("inv7", "spring", "mail"),
+        ("inv2", "autumn", "poster"),
+        ("inv3", "autumn", "poster"),
+        ("inv4", "unknownCampaignId", "unknownChannelId"),
     ]
-    assert [tuple(r) for r in top_channel(clicks).collect()] == [
-        ("cmp1", "Facebook Ads", 2),
-        ("cmp2", "Yandex Ads", 1),
+    assert [tuple(r) for r in top_campaigns(attribution).collect()] == [
+        ("spring", 20.0),
+        ("unknownCampaignId", 7.0),
+        ("autumn", 5.5),
     ]
+    assert [tuple(r) for r in top_channel(clicks).collect()] == [("autumn", "poster", 2), ("spring", "mail", 1)]
 
 
-def test_typed_reading_of_six_billing_rows(spark, scratch_dir):
-    text = (
-        "purchaseId\tpurchaseTime\tbillingCost\tisConfirmed\r\n"
-        "p1\t2026-09-02 1:01:11\t200\tTRUE\r\n"
-        "p2\t2026-09-03 12:01:11\t50.2\tFALSE\r\n"
-        "p3\t2026-09-03 3:43:40\t100\tTRUE\r\n"
-        "p4\t2026-09-03 9:00:01\t70\tTRUE\r\n"
-        "p5\t2026-09-04 0:12:47\t10.5\tFALSE\r\n"
-        "p6\t2026-09-05 2:21:40\t120\tTRUE"
+def test_only_one_carriage_return_is_removed(spark):
+    lines = spark.createDataFrame(
+        [("exports/purchases/2026-05-04/a.tsv", n, text) for n, text in enumerate(["header", "a\r\r", "b\r", "c"], 1)],
+        "fileName string, lineNumber int, line string",
     )
-    df = x.read_tsv(spark, _write(scratch_dir, "six.tsv", text), x.PURCHASES_EXPORT)
-    got = df.select(
-        "purchaseId", F.date_format("purchaseTime", "yyyy-MM-dd HH:mm:ss"), "billingCost", "isConfirmed"
-    ).orderBy("purchaseId")
-    assert [tuple(r) for r in got.collect()] == [
-        ("p1", "2026-09-02 01:01:11", 200.0, True),
-        ("p2", "2026-09-03 12:01:11", 50.2, False),
-        ("p3", "2026-09-03 03:43:40", 100.0, True),
-        ("p4", "2026-09-03 09:00:01", 70.0, True),
-        ("p5", "2026-09-04 00:12:47", 10.5, False),
-        ("p6", "2026-09-05 02:21:40", 120.0, True),
-    ]
+    assert [r.fields for r in x.tsv_scan(lines).orderBy("lineNumber").collect()] == [["a\r"], ["b"], ["c"]]

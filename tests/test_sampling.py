@@ -74,3 +74,17 @@ def test_event_sample_is_reproducible_and_within_bounds(spark, sf001):
     for t, n in totals.items():
         k = kept.get(t, 0)
         assert abs(k - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1, (t, k, n)
+
+
+def test_event_sample_does_not_depend_on_how_files_are_split(spark, sf001):
+    setting, samples = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(setting)
+    try:
+        for size in ("128m", "100k"):
+            spark.conf.set(setting, size)
+            samples.append(sorted(map(repr, sampling.event_sample(spark, sf001).collect())))
+    finally:
+        spark.conf.set(setting, before)
+    assert samples[0] == samples[1]
+    total = load_click_events(spark, sf001).count()
+    assert abs(len(samples[0]) - 0.01 * total) <= 4 * math.sqrt(0.0099 * total) + 1
