@@ -75,7 +75,7 @@ def fit(texts: Texts, languages: np.ndarray, epochs: int = 12, batch: int = 32,
     held, train = order[: len(order) // 5], order[len(order) // 5 :]
     if len(names) < 2:
         return LanguageModel(list(names), np.zeros((len(names), (1 << BITS) + 1), np.float32), np.zeros(len(names)))
-    gram = _grams(texts)
+    gram = np.concatenate([_grams(part) for part in texts.parts()])
     embedding = rng.normal(0, 0.1, (1 << BITS, DIMENSIONS))
     layer, bias = np.zeros((DIMENSIONS, len(names))), np.zeros(len(names))
     for epoch in range(epochs):
@@ -104,7 +104,7 @@ def fit(texts: Texts, languages: np.ndarray, epochs: int = 12, batch: int = 32,
 def _calibrated(model: LanguageModel, texts: Texts, label: np.ndarray, held: np.ndarray, precision: float) -> LanguageModel:
     if not len(held):
         return model
-    logits = np.log(np.maximum(model.scores(texts)[held], 1e-30))
+    logits = np.log(np.maximum(np.concatenate([model.scores(part) for part in texts.parts()])[held], 1e-30))
     loss = lambda t: -np.log(np.maximum(_softmax(logits / t)[np.arange(len(held)), label[held]], 1e-12)).mean()
     temperature = min(np.geomspace(0.1, 10, 41), key=loss)
     chance = _softmax(logits / temperature)

@@ -61,7 +61,9 @@ class WordVectors:
 
 def index_words(texts: Texts, least: int = 5) -> WordVectors:
     """Word vectors of the words that occur ``least`` times or more; of those that share a slot, the most frequent."""
-    words, before = _words(texts)
+    found = [_words(part) for part in texts.parts()]
+    words = np.concatenate([own for own, _ in found])
+    before = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(cuts) for _, cuts in found]))])
     names, place, seen = np.unique(words, return_inverse=True, return_counts=True)
     # Index vectors: a random sign for each dimension, drawn from the word's hash.
     bits = mix(names.copy())[:, None] >> np.arange(DIMENSIONS, dtype=np.uint64) & np.uint64(1)
@@ -114,7 +116,7 @@ def fit(texts: Texts, good: np.ndarray, prior: float, hidden: int = 32, epochs:
     is kept from the network and only sets the temperature.
     """
     words = index_words(texts)
-    pooled = words.pooled(texts)
+    pooled = np.concatenate([words.pooled(part) for part in texts.parts()])
     center, spread = (pooled.mean(axis=0), pooled.std(axis=0) + 1e-6) if len(good) else (np.zeros(DIMENSIONS + 2), np.ones(DIMENSIONS + 2))
     rng = np.random.default_rng(5)
     width = pooled.shape[1]

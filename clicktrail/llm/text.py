@@ -80,6 +80,17 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def parts(self, size: int = SLICE_BYTES) -> Iterator[Texts]:
+        """The same texts in turn, in parts of about ``size`` bytes; at least one part, which may be empty."""
+        at = 0
+        while True:
+            end = min(len(self), max(at + 1, int(np.searchsorted(self.offsets, self.offsets[at] + size, side="right")) - 1))
+            offsets = self.offsets[at : end + 1]
+            yield Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+            at = end
+            if at >= len(self):
+                return
+
     def byte_hash(self, lower: bool = False) -> RangeHash:
         return RangeHash((_BYTE_VALUES_LOWER if lower else _BYTE_VALUES)[self.data])
 

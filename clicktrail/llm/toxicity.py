@@ -79,7 +79,13 @@ def fit(texts: Texts, toxic: np.ndarray, prior: float, steps: int = 80, sure: fl
     toxic = toxic.astype(np.float64)
     if toxic.sum() in (0, len(toxic)):  # one kind or no document: nothing to tell apart
         return ToxicityModel(np.zeros(1 << BITS), 10.0 if len(toxic) and toxic[0] else -10.0)
-    doc, gram = _grams(texts)
+    found, first = [], 0
+    for part in texts.parts():
+        doc, gram = _grams(part)
+        found.append((doc + first, gram))
+        first += len(part)
+    doc, gram = (np.concatenate(column) for column in zip(*found))
+    del found
     inside = np.bincount(gram, toxic[doc], minlength=1 << BITS)
     outside = np.bincount(gram, minlength=1 << BITS) - inside
     ratio = np.log((inside + 1) / (toxic.sum() + 2)) - np.log((outside + 1) / (len(toxic) - toxic.sum() + 2))
