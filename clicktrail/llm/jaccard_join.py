@@ -73,7 +73,8 @@ class Region:
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sizes = np.array([len(s) for s in sets])
         self.offsets = np.concatenate([[0], np.cumsum(self.sizes)])
-        self.shingles = np.concatenate(sets)
+        names, self.keys = np.unique(np.concatenate(sets), return_inverse=True)
+        self.in_pivot = np.zeros(len(names), dtype=bool)
         self.percent, self.radius = percent, 1 - percent / 100
         self.parent = list(range(len(sets)))
 
@@ -84,13 +85,13 @@ class Region:
 
     def distances(self, pivot: int, members: np.ndarray) -> np.ndarray:
         """Jaccard distances from a pivot; documents within the radius are linked to it."""
-        own = self.shingles[self.offsets[pivot] : self.offsets[pivot + 1]]
+        own = self.keys[self.offsets[pivot] : self.offsets[pivot + 1]]
         sizes = self.sizes[members]
         ends = np.cumsum(sizes)
         at = np.arange(ends[-1]) + np.repeat(self.offsets[members] - (ends - sizes), sizes)
-        shingles = self.shingles[at]
-        found = own[np.minimum(np.searchsorted(own, shingles), len(own) - 1)] == shingles
-        shared = np.add.reduceat(found, ends - sizes, dtype=np.int64)
+        self.in_pivot[own] = True
+        shared = np.add.reduceat(self.in_pivot[self.keys[at]], ends - sizes, dtype=np.int64)
+        self.in_pivot[own] = False
         union = sizes + len(own) - shared
         for x in members[100 * shared >= self.percent * union].tolist():
             self.parent[self.root(x)] = self.root(pivot)
@@ -117,22 +118,41 @@ class Region:
         self.compare(members)
 
     def compare(self, members: np.ndarray) -> None:
-        """Compares each document outside the largest component with all others.
+        """Compares each document outside the largest component with those that may link to it.
 
-        Of any two components one is not the largest, so no link between
+        Linked documents share one of their first shingles, rarest in the region
+        first, so a passage that all of them have brings no pair together. Of
+        any two components one is not the largest, so no link between
         components is missed, and a group of near copies costs few comparisons.
         """
         if len(members) < 2:
             return
-        first = self.distances(int(members[0]), members)
-        done = {int(members[0])}
+        pivot = self.distances(int(members[0]), members)
+        sizes = self.sizes[members]
+        before = np.cumsum(sizes) - sizes
+        owner = np.repeat(np.arange(len(members)), sizes)
+        place = np.arange(len(owner)) - before[owner]
+        _, key, counts = np.unique(self.keys[self.offsets[members][owner] + place], return_inverse=True, return_counts=True)
+        key = key[np.lexsort((key, counts[key], owner))]
+        first = (place <= sizes[owner] - -(-self.percent * sizes[owner] // 100)) & (counts[key] > 1)
+        owner, key = owner[first], key[first]
+        begin = np.searchsorted(owner, np.arange(len(members) + 1))
+        having = owner[np.argsort(key, kind="stable")]
+        ends = np.cumsum(np.bincount(key, minlength=len(counts)))
+
         roots = np.array([self.root(x) for x in members.tolist()])
-        names, counts = np.unique(roots, return_counts=True)
-        largest = names[counts.argmax()]
-        for x, distance in zip(members.tolist(), first.tolist()):
-            if x not in done and self.root(x) != self.root(int(largest)):
-                self.distances(x, members[np.abs(first - distance) <= self.radius + 1e-9])
-                done.add(x)
+        names, number = np.unique(roots, return_counts=True)
+        largest = int(names[number.argmax()])
+        for x in range(len(members)):
+            if roots[x] == self.root(largest) or begin[x] == begin[x + 1]:
+                continue
+            near = np.unique(np.concatenate([having[ends[k - 1] if k else 0 : ends[k]] for k in key[begin[x] : begin[x + 1]].tolist()]))
+            near = near[(roots[near] != roots[x]) & (np.abs(pivot[near] - pivot[x]) <= self.radius + 1e-9)]
+            if len(near):
+                self.distances(int(members[x]), members[near])
+                for old in np.unique(roots[np.append(near, x)]).tolist():
+                    if self.root(old) != old:
+                        roots[roots == old] = self.root(old)
 
 
 def _join_group(percent: int):
