@@ -67,9 +67,25 @@ def user_id_from_keys() -> Column:
 
 
 def session_id() -> Column:
-    """Stable id of a (user, segment): it survives task retries and reruns."""
-    user = F.when(F.col("_un"), F.lit("n")).otherwise(F.concat(F.lit("u:"), F.col("_uk")))
-    return F.md5(F.concat_ws("/", user, F.col("segment").cast("string")))
+    """Id of the session that an app_close event ends, from the user and that event.
+
+    Rows that arrive late may renumber a user's segments, but never change the
+    event that ends a session, so the id stays with its session. Repeats of a
+    close end empty segments, which are not emitted. Texts follow their
+    lengths, so different events never give the same hashed text.
+    """
+    none = F.lit("n")
+    return F.md5(
+        F.concat_ws(
+            "/",
+            F.coalesce(F.unix_micros("eventTime").cast("string"), none),
+            F.coalesce(F.length("eventId").cast("string"), none),
+            F.coalesce(F.length("attributes").cast("string"), none),
+            F.coalesce("eventId", F.lit("")),
+            F.coalesce("attributes", F.lit("")),
+            F.when(F.col("_un"), none).otherwise(F.concat(F.lit("u:"), F.col("_uk"))),
+        )
+    )
 
 
 def number_events(
@@ -186,8 +202,10 @@ def segment_table(
     """
     is_open = F.col("eventType") == vocab.open_event
     is_purchase = F.col("eventType") == vocab.purchase_event
+    is_close = F.col("eventType") == vocab.close_event
     aggs = [
-        F.bool_or(F.col("eventType") == vocab.close_event).alias("closed"),
+        F.bool_or(is_close).alias("closed"),
+        F.max(F.when(is_close, session_id())).alias("sessionId"),
         F.max(F.when(is_open, F.struct("pos", "campaignId", "channelId"))).alias("_open"),
         F.count(F.when(is_purchase, F.lit(1))).alias("_purchases"),
     ]
@@ -227,6 +245,7 @@ def segment_table(
         *SEGMENT_KEYS,
         user_id_from_keys(),
         "closed",
+        "sessionId",
         F.col("_open").isNotNull().alias("hasOpen"),
         F.col("_open.pos").alias("openPos"),
         F.col("_open.campaignId").alias("campaignId"),
@@ -258,14 +277,13 @@ def session_segments(
 def emitted_sessions(
     segments: DataFrame, vocab: Vocabulary = DEFAULT
 ) -> DataFrame:
-    """Attributed and orphan segments with their session labels and id.
+    """Attributed and orphan segments with their session labels.
 
     Orphans take the unknown sentinels. Keeps the internal user keys.
     """
     orphan = F.col("status") == ORPHAN
     return segments.where(F.col("status").isin(*EMITTED)).withColumns(
         {
-            "sessionId": session_id(),
             "campaignId": F.when(orphan, F.lit(vocab.unknown_campaign)).otherwise(
                 F.col("campaignId")
             ),

@@ -47,6 +47,12 @@ SEGMENTS_CTE = LABELLED_EVENTS_CTE + """,
 seg AS (
     SELECT userId, segment,
            bool_or(eventType = 'app_close') AS closed,
+           max(md5(concat_ws('/', coalesce(CAST(epoch_us(eventTime) AS VARCHAR), 'n'),
+                             coalesce(CAST(length(eventId) AS VARCHAR), 'n'),
+                             coalesce(CAST(length(attributes) AS VARCHAR), 'n'),
+                             coalesce(eventId, ''), coalesce(attributes, ''),
+                             CASE WHEN userId IS NULL THEN 'n' ELSE 'u:' || userId END)))
+               FILTER (WHERE eventType = 'app_close') AS sessionId,
            arg_max({'c': campaignId, 'h': channelId}, pos) FILTER (WHERE eventType = 'app_open') AS op,
            count(*) FILTER (WHERE eventType = 'app_open') AS opens,
            count(*) FILTER (WHERE eventType = 'purchase') AS npur,
@@ -67,9 +73,7 @@ st AS (
     FROM seg
 ),
 emitted AS (
-    SELECT userId, segment,
-           md5(concat_ws('/', CASE WHEN userId IS NULL THEN 'n' ELSE 'u:' || userId END,
-                         CAST(segment AS VARCHAR))) AS sessionId,
+    SELECT userId, segment, sessionId,
            CASE WHEN status = 'orphan' THEN 'unknownCampaignId' ELSE op.c END AS campaignId,
            CASE WHEN status = 'orphan' THEN 'unknownChannelId' ELSE op.h END AS channelId,
            purchaseIds, status
