@@ -25,8 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return docs.join(exact_dedup.exact_duplicates(docs).where("not kept"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of equal texts, and one row of each document.
+
+    A row that repeats a document's id counts as the same document. The later
+    stages need unique ids.
+    """
+    kept = docs.join(exact_dedup.exact_duplicates(docs).where("not kept"), "doc_id", "left_anti")
+    return kept.select(docs.columns).dropDuplicates(["doc_id"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

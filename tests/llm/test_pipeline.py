@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from clicktrail.llm.tables import load
+from clicktrail.llm.tables import load, written
 
 
 def test_stages_in_turn(spark, sf0001):
@@ -19,6 +21,20 @@ def test_stages_in_turn(spark, sf0001):
     assert toxic < 0.2 * counts[0] and exact > 0 and near > 0 and passages == 0
 
 
+def test_a_repeated_row_keeps_its_text_once(spark, sf0001):
+    docs = load(spark, sf0001, "documents")
+    text = " ".join(f"word{n}" for n in range(200))  # made up, long enough to be cut as a repeated passage
+    row = docs.limit(1).withColumns({"doc_id": F.lit(-1).cast("long"), "text": F.lit(text), "n_chars": F.lit(len(text)).cast("long")})
+    rows = row.collect() * 3
+    docs = spark.createDataFrame(rows + docs.where("doc_id >= 0").limit(20).collect(), docs.schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = written(stage(spark, docs, sf0001), "test-" + name.replace(" ", "-"))
+        found = [r["text"] for r in docs.where("doc_id = -1").collect()]
+        assert found == [text] * (3 if name == "toxicity" else 1), name
+    pieces = corpus_pipeline.pack_sequences(spark, docs, sf0001).where("doc_id = -1").collect()
+    assert [r["piece"] for r in pieces] == list(range(len(pieces))) and pieces
+
+
 def test_run_packs_documents(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001)
     assert rows.columns[:2] == ["doc_id", "piece"] and rows.count() > 0
