@@ -24,13 +24,14 @@ GRAM = 100
 
 
 def suffix_array(data: np.ndarray, starts: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``starts`` sorted by the ``longest`` bytes from there on, and the bytes that each shares with the one before.
+    """The ``starts`` sorted by the ``longest`` symbols from there on, and the symbols that each shares with the one before.
 
+    A symbol is a byte plus one, or 0 for the end of a text.
     Ranks of 7 bytes are doubled to ranks of 14, 28 and so on; the shared
     lengths are read off the same ranks, from the longest to the shortest.
     """
     n = len(data)
-    padded = np.concatenate([data.astype(np.uint64) + np.uint64(1), np.zeros(8, np.uint64)])
+    padded = np.concatenate([data.astype(np.uint64), np.zeros(8, np.uint64)])
     word = np.zeros(n, dtype=np.uint64)
     for k in range(7):  # seven symbols of nine bits
         word = word << np.uint64(9) | padded[k : k + n]
@@ -65,10 +66,17 @@ def maximal_repeats(texts: list[bytes], least: int, windows: list[int] | None =
 
     No repeat runs over the end of a text. With ``windows``, only suffixes
     among the first so many of each text count.
+
+    Each text is followed by an end symbol that sorts before every byte. So a
+    suffix stands before all longer ones that start with it, whatever text comes
+    next, and never between two of them.
     """
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    offsets = np.concatenate([[0], np.cumsum(sizes + 1)])
+    data = np.zeros(offsets[-1], dtype=np.uint16)
+    inside = np.ones(len(data), dtype=bool)
+    inside[offsets[1:] - 1] = False
+    data[inside] = np.frombuffer(b"".join(texts), dtype=np.uint8).astype(np.uint16) + 1
     counts = np.maximum(sizes - least + 1, 0) if windows is None else np.array(windows)
     text = np.repeat(np.arange(len(texts)), counts)
     starts = offsets[text] + np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -76,9 +84,10 @@ def maximal_repeats(texts: list[bytes], least: int, windows: list[int] | None =
         return
     order, shared = suffix_array(data, starts, int(sizes.max()))
     owner = np.searchsorted(offsets, order, side="right") - 1
-    room = offsets[owner + 1] - order
+    room = offsets[owner + 1] - 1 - order
     shared[1:] = np.minimum(shared[1:], np.minimum(room[1:], room[:-1]))
     before = np.where(order > offsets[owner], data[order - 1].astype(np.int64), -1 - np.arange(len(order)))
+    places = order - owner  # in the joined texts, without end symbols
     changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])  # differences of left neighbours up to each suffix
     long = np.concatenate([[False], shared[1:] >= least, [False]])
     begins, ends = np.flatnonzero(long[1:] & ~long[:-1]), np.flatnonzero(long[:-1] & ~long[1:])
@@ -90,7 +99,7 @@ def maximal_repeats(texts: list[bytes], least: int, windows: list[int] | None =
             while stack[-1][1] > common:
                 low, length = stack.pop()
                 if changes[at - 1] > changes[low]:
-                    yield length, order[low:at]
+                    yield length, places[low:at]
             if common > stack[-1][1]:
                 stack.append((low, common))
 

@@ -74,3 +74,9 @@ def test_maximal_repeats_have_all_occurrences():
     joined = b"".join(texts)
     got = {(joined[places[0] : places[0] + n], tuple(sorted(places.tolist()))) for n, places in maximal_repeats(texts, 3)}
     assert got == {(b"abca", (1, 9)), (b"bca", (2, 10, 15)), (b"abc", (1, 4, 9))}
+
+
+def test_a_repeat_at_the_end_of_a_text_hides_no_longer_one():
+    texts = [b"pqrsA", b"pqr", b"sBzz", b"pqrsC"]  # the second text and the start of the third sort between the others
+    got = {(n, tuple(sorted(places.tolist()))) for n, places in maximal_repeats(texts, 3)}
+    assert got == {(3, (0, 5, 12)), (4, (0, 12))}
