@@ -21,14 +21,25 @@ FROM cs
 WHERE fileName IN (SELECT fileName FROM leaders)
 """
 
-PURCHASES_UPSERT = CLICKSTREAM_ROWS_CTE + """
+PURCHASES_UPSERT = CLICKSTREAM_ROWS_CTE + """,
+files AS (
+    SELECT fileName, regexp_extract(fileName, '/(\\d{4}-\\d{2}-\\d{2})/', 1) AS day,
+           list(line ORDER BY lineNumber) AS content, list(lineNumber ORDER BY lineNumber) AS nums
+    FROM export_lines
+    WHERE starts_with(fileName, 'exports/purchases/')
+    GROUP BY fileName
+),
+firsts AS (
+    SELECT fileName, day FROM (
+        SELECT *, row_number() OVER (PARTITION BY content, nums ORDER BY day, fileName) AS n FROM files
+    ) f
+    WHERE n = 1
+)
 SELECT purchaseId, purchaseTime, billingCost, isConfirmed, fileName AS sourceFile
 FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY purchaseId
-        ORDER BY regexp_extract(fileName, '/(\\d{4}-\\d{2}-\\d{2})/', 1) DESC,
-                 fileName DESC, lineNumber DESC) AS r
-    FROM ps
+    SELECT ps.*, row_number() OVER (
+        PARTITION BY purchaseId ORDER BY day DESC, fileName DESC, lineNumber DESC) AS r
+    FROM ps JOIN firsts USING (fileName)
     WHERE purchaseId IS NOT NULL
 ) t
 WHERE r = 1

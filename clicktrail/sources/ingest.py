@@ -11,7 +11,9 @@ table. The files loaded are recorded per day.
 
 Purchase files are merged into a billing table keyed by purchase id: rows
 are applied in order of delivery day, fileName and line number, and for
-each id the last applied row replaces every column. The merge of a day is
+each id the last applied row replaces every column. Of identical
+re-delivered files only the first in this order is applied, so a late copy
+never undoes a correction. The merge of a day is
 a grouped ``max_by`` over the previous table and the day's rows, so
 applying the same day again gives the same table.
 """
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.sources import exports as x
-from clicktrail.sources.storage import committed_batches, is_committed
+from clicktrail.sources.storage import committed_batches, is_committed, new_state_folder
 
 
 def delivery_days(lines: DataFrame, schema: x.ExportSchema) -> list[dt.date]:
@@ -126,18 +128,30 @@ def merge_purchases(previous: DataFrame | None, day_rows: DataFrame) -> DataFram
     )
 
 
+def later_copies(lines: DataFrame, schema: x.ExportSchema) -> DataFrame:
+    """The fileName of every re-delivered copy except the first by delivery day and fileName."""
+    copies = x.export_redelivery(lines.where(F.col("fileName").startswith(schema.prefix)))
+    order = F.struct(x.folder_date(F.col("fileName")), "fileName")
+    firsts = copies.groupBy("group").agg(F.min_by("fileName", order).alias("_first"))
+    return copies.join(firsts, "group").where(F.col("fileName") != F.col("_first")).select("fileName")
+
+
 def upsert_purchases(spark: SparkSession, lines: DataFrame, root: str) -> str:
     """Merges every delivery day not merged yet; returns the latest table version folder."""
     folder = f"{root}/billing"
     days = delivery_days(lines, x.PURCHASES_EXPORT)
     done = set(committed_batches(spark, folder))
+    # Written once, because every day reads it.
+    copies = new_state_folder(spark, "purchase-copies")
+    later_copies(lines, x.PURCHASES_EXPORT).write.parquet(copies)
+    applied = lines.join(spark.read.schema("fileName string").parquet(copies), "fileName", "left_anti")
     latest = None
     for day in days:
         version = int(day.strftime("%Y%m%d"))
         path = f"{folder}/batch={version}"
         if version not in done:
             previous = spark.read.parquet(latest) if latest else None
-            rows = x.read_export(_day_lines(lines, x.PURCHASES_EXPORT, day), x.PURCHASES_EXPORT)
+            rows = x.read_export(_day_lines(applied, x.PURCHASES_EXPORT, day), x.PURCHASES_EXPORT)
             merge_purchases(previous, rows).write.mode("overwrite").parquet(path)
         latest = path
     return latest

@@ -42,3 +42,25 @@ def test_applying_purchases_again_changes_nothing(spark, sf0001, scratch_dir):
     again = loader.merge_purchases(table, rows)
     key = lambda df: sorted(normalized(map(tuple, df.select(*loader.BILLING_COLUMNS, "sourceFile").collect())), key=repr)
     assert key(table) == key(again)
+
+
+def _export(spark, folder, files):
+    """A folder whose ``export_lines`` table holds ``files``, by name; their rows are made up."""
+    rows = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "fileName string, lineNumber int, line string").toPandas().to_parquet(f"{folder}/export_lines.parquet")
+    return folder
+
+
+PURCHASE_HEADER = "purchaseId\tpurchaseTime\tbillingCost\tisConfirmed"
+
+
+def test_a_late_copy_does_not_undo_a_correction(spark, scratch_dir):
+    first = [PURCHASE_HEADER, "p1\t2020-01-01 10:00:00\t10.0\tFALSE", "p2\t2020-01-01 11:00:00\t5.0\tTRUE"]
+    data_dir = _export(spark, scratch_dir, {
+        "exports/purchases/2020-01-01/a.tsv": first,
+        "exports/purchases/2020-01-02/a.tsv": [PURCHASE_HEADER, "p1\t2020-01-01 10:00:00\t12.5\tTRUE"],
+        "exports/purchases/2020-01-03/a.tsv": first,
+    })
+    table = ingest.purchases_upsert(spark, data_dir)
+    assert {r["purchaseId"]: (r["billingCost"], r["isConfirmed"]) for r in table.collect()} == {"p1": (12.5, True), "p2": (5.0, True)}
+    assert_same_rows(table, data_dir, ingest_sql.PURCHASES_UPSERT)
