@@ -12,7 +12,10 @@ files AS (
 ),
 leaders AS (
     SELECT fileName FROM (
-        SELECT fileName, min(fileName) OVER (PARTITION BY content, nums) AS leader FROM files
+        SELECT fileName, first_value(fileName) OVER (
+            PARTITION BY content, nums
+            ORDER BY try_cast(regexp_extract(fileName, '/(\\d{4}-\\d{2}-\\d{2})/', 1) AS DATE) IS NULL, fileName) AS leader
+        FROM files
     ) f
     WHERE fileName = leader
 )
@@ -23,7 +26,8 @@ WHERE fileName IN (SELECT fileName FROM leaders)
 
 PURCHASES_UPSERT = CLICKSTREAM_ROWS_CTE + """,
 files AS (
-    SELECT fileName, regexp_extract(fileName, '/(\\d{4}-\\d{2}-\\d{2})/', 1) AS day,
+    SELECT fileName,
+           coalesce(try_cast(regexp_extract(fileName, '/(\\d{4}-\\d{2}-\\d{2})/', 1) AS DATE), DATE '9999-12-31') AS day,
            list(line ORDER BY lineNumber) AS content, list(lineNumber ORDER BY lineNumber) AS nums
     FROM export_lines
     WHERE starts_with(fileName, 'exports/purchases/')

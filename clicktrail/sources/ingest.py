@@ -16,29 +16,40 @@ re-delivered files only the first in this order is applied, so a late copy
 never undoes a correction. The merge of a day is
 a grouped ``max_by`` over the previous table and the day's rows, so
 applying the same day again gives the same table.
+
+Files whose path has no readable date come after all dated ones, as the day
+``UNDATED``. More of them may arrive at any time, so every run loads them anew.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.sources import exports as x
 from clicktrail.sources.storage import committed_batches, is_committed, new_state_folder
 
 
+UNDATED = dt.date(9999, 12, 31)
+
+
+def delivery_day(file_name: Column) -> Column:
+    """The folder date of an export file, or ``UNDATED``."""
+    return F.coalesce(x.folder_date(file_name), F.lit(UNDATED))
+
+
 def delivery_days(lines: DataFrame, schema: x.ExportSchema) -> list[dt.date]:
-    """The delivery days (folder dates) of the files under the schema's folder, in order.
+    """The delivery days of the files under the schema's folder, in order.
 
     Only the list of dates reaches the driver.
     """
     days = (
         lines.where(F.col("fileName").startswith(schema.prefix))
-        .select(x.folder_date(F.col("fileName")).alias("day"))
+        .select(delivery_day(F.col("fileName")).alias("day"))
         .distinct()
-        .where(F.col("day").isNotNull())
         .orderBy("day")
         .collect()
     )
@@ -48,19 +59,26 @@ def delivery_days(lines: DataFrame, schema: x.ExportSchema) -> list[dt.date]:
 def _day_lines(lines: DataFrame, schema: x.ExportSchema, day: dt.date) -> DataFrame:
     return lines.where(
         F.col("fileName").startswith(schema.prefix)
-        & (x.folder_date(F.col("fileName")) == F.lit(day))
+        & (delivery_day(F.col("fileName")) == F.lit(day))
     )
 
 
+def later_copies(lines: DataFrame, order: Column) -> DataFrame:
+    """The fileName of every re-delivered copy except the first in ``order``."""
+    copies = x.export_redelivery(lines)
+    firsts = copies.groupBy("group").agg(F.min_by("fileName", order).alias("_first"))
+    return copies.join(firsts, "group").where(F.col("fileName") != F.col("_first")).select("fileName")
+
+
 def load_clickstream_day(lines: DataFrame, day: dt.date, root: str) -> None:
     """Loads one delivery day of clickstream files into ``root`` (idempotent)."""
     schema = x.CLICKSTREAM_EXPORT
     delivered = lines.where(
         F.col("fileName").startswith(schema.prefix)
-        & (x.folder_date(F.col("fileName")) <= F.lit(day))
+        & (delivery_day(F.col("fileName")) <= F.lit(day))
     )
-    copies = x.export_redelivery(delivered)
-    skipped = copies.where(F.col("fileName") != F.col("group")).select("fileName")
+    undated = delivery_day(F.col("fileName")) == F.lit(UNDATED)
+    skipped = later_copies(delivered, F.struct(undated, "fileName"))
     todays = _day_lines(lines, schema, day).join(skipped, "fileName", "left_anti")
     rows = x.validated(todays, schema)
     part = f"deliveryDay={day.isoformat()}"
@@ -76,9 +94,9 @@ def load_clickstream_day(lines: DataFrame, day: dt.date, root: str) -> None:
 
 
 def ingest_clickstream(spark: SparkSession, lines: DataFrame, root: str) -> None:
-    """Loads every delivery day not loaded yet, in date order."""
+    """Loads every delivery day not loaded yet, in date order, and then all undated files."""
     for day in delivery_days(lines, x.CLICKSTREAM_EXPORT):
-        if not is_committed(spark, f"{root}/clickstream/deliveryDay={day.isoformat()}"):
+        if day == UNDATED or not is_committed(spark, f"{root}/clickstream/deliveryDay={day.isoformat()}"):
             load_clickstream_day(lines, day, root)
 
 
@@ -98,7 +116,7 @@ def _ordered_rows(rows: DataFrame) -> DataFrame:
         F.col("fileName").alias("sourceFile"),
         F.col("lineNumber").alias("sourceLine"),
         F.struct(
-            x.folder_date(F.col("fileName")).alias("d"),
+            delivery_day(F.col("fileName")).alias("d"),
             F.col("fileName").alias("f"),
             F.col("lineNumber").alias("l"),
         ).alias("_order"),
@@ -114,7 +132,7 @@ def merge_purchases(previous: DataFrame | None, day_rows: DataFrame) -> DataFram
             "sourceFile",
             "sourceLine",
             F.struct(
-                x.folder_date(F.col("sourceFile")).alias("d"),
+                delivery_day(F.col("sourceFile")).alias("d"),
                 F.col("sourceFile").alias("f"),
                 F.col("sourceLine").alias("l"),
             ).alias("_order"),
@@ -128,14 +146,6 @@ def merge_purchases(previous: DataFrame | None, day_rows: DataFrame) -> DataFram
     )
 
 
-def later_copies(lines: DataFrame, schema: x.ExportSchema) -> DataFrame:
-    """The fileName of every re-delivered copy except the first by delivery day and fileName."""
-    copies = x.export_redelivery(lines.where(F.col("fileName").startswith(schema.prefix)))
-    order = F.struct(x.folder_date(F.col("fileName")), "fileName")
-    firsts = copies.groupBy("group").agg(F.min_by("fileName", order).alias("_first"))
-    return copies.join(firsts, "group").where(F.col("fileName") != F.col("_first")).select("fileName")
-
-
 def upsert_purchases(spark: SparkSession, lines: DataFrame, root: str) -> str:
     """Merges every delivery day not merged yet; returns the latest table version folder."""
     folder = f"{root}/billing"
@@ -143,12 +153,13 @@ def upsert_purchases(spark: SparkSession, lines: DataFrame, root: str) -> str:
     done = set(committed_batches(spark, folder))
     # Written once, because every day reads it.
     copies = new_state_folder(spark, "purchase-copies")
-    later_copies(lines, x.PURCHASES_EXPORT).write.parquet(copies)
+    purchases = lines.where(F.col("fileName").startswith(x.PURCHASES_EXPORT.prefix))
+    later_copies(purchases, F.struct(delivery_day(F.col("fileName")), "fileName")).write.parquet(copies)
     applied = lines.join(spark.read.schema("fileName string").parquet(copies), "fileName", "left_anti")
     latest = None
     for day in days:
         version = int(day.strftime("%Y%m%d"))
-        path = f"{folder}/batch={version}"
+        path = f"{folder}/undated-{uuid.uuid4().hex}" if day == UNDATED else f"{folder}/batch={version}"
         if version not in done:
             previous = spark.read.parquet(latest) if latest else None
             rows = x.read_export(_day_lines(applied, x.PURCHASES_EXPORT, day), x.PURCHASES_EXPORT)

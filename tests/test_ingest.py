@@ -64,3 +64,19 @@ def test_a_late_copy_does_not_undo_a_correction(spark, scratch_dir):
     table = ingest.purchases_upsert(spark, data_dir)
     assert {r["purchaseId"]: (r["billingCost"], r["isConfirmed"]) for r in table.collect()} == {"p1": (12.5, True), "p2": (5.0, True)}
     assert_same_rows(table, data_dir, ingest_sql.PURCHASES_UPSERT)
+
+
+def test_undated_files_are_loaded_last(spark, scratch_dir):
+    event = "userId\teventId\teventTime\teventType\tattributes", "u1\t1\t2020-01-01 10:00:00\tapp_open\t"
+    data_dir = _export(spark, scratch_dir, {
+        "exports/clickstream/2020-01-01/a.tsv": event,
+        "exports/clickstream/0-copy.tsv": event,
+        "exports/clickstream/2020-13-01/a.tsv": [event[0], "u2\t1\t2020-01-01 10:00:00\tapp_open\t"],
+        "exports/purchases/2020-01-01/a.tsv": [PURCHASE_HEADER, "p1\t2020-01-01 10:00:00\t10.0\tFALSE"],
+        "exports/purchases/a.tsv": [PURCHASE_HEADER, "p1\t2020-01-01 10:00:00\t12.5\tTRUE"],
+    })
+    events, billing = ingest.clickstream_ingest(spark, data_dir), ingest.purchases_upsert(spark, data_dir)
+    assert sorted(r["fileName"] for r in events.collect()) == ["exports/clickstream/2020-01-01/a.tsv", "exports/clickstream/2020-13-01/a.tsv"]
+    assert [r["billingCost"] for r in billing.collect()] == [12.5]
+    assert_same_rows(events, data_dir, ingest_sql.CLICKSTREAM_INGEST)
+    assert_same_rows(billing, data_dir, ingest_sql.PURCHASES_UPSERT)
