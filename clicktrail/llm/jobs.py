@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import byte_bpe, exact_dedup, jaccard_join, language, packing, quality, suffix_array, suffix_tree, toxicity, vector_search
+from clicktrail.llm import (
+    alignment,
+    byte_bpe,
+    exact_dedup,
+    jaccard_join,
+    language,
+    packing,
+    page_text,
+    quality,
+    suffix_array,
+    suffix_tree,
+    toxicity,
+    vector_search,
+    whitening,
+)
 from clicktrail.llm.tables import fold, load
 
 #: From this score on a document counts as toxic, or as good.
@@ -89,6 +103,28 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decided(out, fold("doc_id", 4) == 2)
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading whitened components of each vector, whose entries are first made whole numbers.
+
+    A deviation beyond the range of a long is null.
+    """
+    vectors = whitening.finite_vectors(load(spark, data_dir, "embeddings"))
+    out = whitening.whiten(vectors.select("vec_id", whitening.whole_numbers("values").alias("x")))
+    return out.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a character-level tokenizer line up in each document."""
+    files = [_tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_documents(load(spark, data_dir, "documents"), *files)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    out = page_text.extract_text(load(spark, data_dir, "pages"))
+    return out.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def _decided(scores: DataFrame, held_out) -> DataFrame:
     predicted = (F.col("score") >= DECISION_SCORE).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
