@@ -20,7 +20,6 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +36,8 @@ from clicktrail.llm.text import slices
 
 BLOCK_BYTES = 8 << 20
 
-#: Distinct chunks remembered by one worker, some 500 bytes each.
-REMEMBERED = 300_000
+#: Distinct chunks remembered by one worker, some 330 bytes each.
+REMEMBERED = 700_000
 
 #: How the byte-level tokenizer writes bytes: those that print stand for themselves, the others follow from 256 on.
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -46,17 +45,17 @@ _BYTE_OF = {chr(b): b for b in _PRINTED} | {chr(256 + n): b for n, b in enumerat
 
 
 class Aligner:
-    """Aligned chunks, by number. A chunk starts with a space, which the second tokenizer adds by itself."""
+    """Aligned chunks, by number. A chunk starts with a space, which is left out here and which the second tokenizer adds by itself."""
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.first = Tokenizer.from_str(tokenizer_json)
         self.first.encode_special_tokens = True  # their names in a text are ordinary text
-        vocabulary = self.first.get_vocab(with_added_tokens=False)
-        self.first_bytes = {i: bytes(map(_BYTE_OF.__getitem__, token)) for token, i in vocabulary.items()}
+        vocabulary = sorted((i, token) for token, i in self.first.get_vocab(with_added_tokens=False).items())
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        pieces = range(self.second.get_piece_size())
-        self.second_bytes = [self._piece_bytes(i) for i in pieces]
+        self.sides = Side([bytes(map(_BYTE_OF.__getitem__, t)) for _, t in vocabulary], "|"), Side(
+            [self._piece_bytes(i) for i in range(self.second.get_piece_size())], ";"
+        )
         # A space that starts the text or follows white space, or that ends the text, doesn't start a chunk.
         self.odd_space = regex.compile(r"(?:\A|\s) | \Z").search
         self.cut = regex.compile(r"(?<=\S) (?=.)", regex.DOTALL).split
@@ -69,60 +68,105 @@ class Aligner:
     def clear(self) -> None:
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
-        self.figures: list[tuple[int, int, int, int]] = []  # tokens of both, groups, and 1 if the bytes differ
-        self.links: list[tuple[int, ...]] = []
+        #: For each chunk its tokens of both tokenizers, its groups, 1 if its bytes differ, and its place and number of links.
+        self.figures, self.links = Rows(6), Rows(1)
 
     def chunks(self, text: str) -> list[str]:
-        """``text`` cut where both tokenizers always end a token; the space before each chunk is left out."""
+        """``text`` cut where both tokenizers always end a token."""
         return self.cut(text) if self.odd_space(text) else text.split(" ")
 
     def numbers(self, chunked: list[list[str]]) -> list[np.ndarray]:
         """The number of each chunk of each text."""
         if len(self.known) > REMEMBERED:
             self.clear()
-        new = list(set().union(*chunked).difference(self.known))
-        if new:
-            self._add(new)
+        new = set().union(*chunked).difference(self.known)
+        # White space at a text's end would run into the next chunk.
+        alone = [c for c in new if c[-1].isspace()]
+        for part in [list(new.difference(alone)), *([c] for c in alone)]:
+            if part:
+                self._add(part)
         get = self.known.__getitem__
         return [np.fromiter(map(get, chunks), np.int64, len(chunks)) for chunks in chunked]
 
     def _add(self, chunks: list[str]) -> None:
-        ones = self.first.encode_batch([" " + c for c in chunks], add_special_tokens=False)
-        twos = self.second.encode(chunks, return_type="proto", num_threads=1)
-        for chunk, one, two in zip(chunks, ones, twos):
-            self.known[chunk] = len(self.links)
-            a, b = one.ids, [p.id for p in two.pieces]
-            if len(a) == len(b) == 1 and self.first_bytes[a[0]] == self.second_bytes[b[0]]:
-                whole = self.first_bytes[a[0]] == b" " + chunk.encode()
-                groups, links = [(a, b)], [a[0] << 32 | b[0]]
+        """Aligns ``chunks`` as one text."""
+        text = " ".join(chunks)
+        whole = b" " + text.encode()
+        one, two = self.first.encode(" " + text, add_special_tokens=False), self.second.encode(text, return_type="proto")
+        a, b = np.array(one.ids), np.array([p.id for p in two.pieces])
+        if not all(side.spell(ids) == whole for side, ids in zip(self.sides, (a, b))):
+            if len(chunks) > 1:  # find the chunks that a tokenizer changes
+                self._add(chunks[: len(chunks) // 2])
+                self._add(chunks[len(chunks) // 2 :])
             else:
-                own, other = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-                whole = b"".join(own) == b"".join(other) == b" " + chunk.encode()
-                if chunk.isascii():
-                    ends = [end for _, end in one.offsets], [p.end + 1 for p in two.pieces]
-                else:
-                    ends = list(accumulate(map(len, own))), list(accumulate(map(len, other)))
-                groups, links = aligned(a, b, *ends) if whole else ([], [])
-            self.groups.append(";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups))
-            self.figures.append((len(a), len(b), len(groups), int(not whole)))
-            self.links.append(tuple(links))
-
-
-def aligned(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[list, list[int]]:
-    """Groups of ids between common ends, and all overlapping pairs as ``a << 32 | b``.
-
-    Both lists of ends are rising and end at the same byte.
-    """
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    while i < len(a) and j < len(b):
-        links.append(a[i] << 32 | b[j])
-        i_end, j_end = a_ends[i], b_ends[j]
-        i, j = i + (i_end <= j_end), j + (j_end <= i_end)
-        if i_end == j_end:
-            groups.append((a[first_i:i], b[first_j:j]))
-            first_i, first_j = i, j
-    return groups, links
+                self._remember(chunks, [""], np.array([[0, 0, 0, 1, 0, 0]]), np.empty((0, 1), np.int64))
+            return
+        width = byte_places(whole)
+        a_ends = self.sides[0].ends(a, width[np.array(one.offsets)[:, 1]])
+        b_ends = self.sides[1].ends(b, np.array([p.end for p in two.pieces]) + 1)
+        last = np.cumsum([len(c.encode()) + 1 for c in chunks])
+
+        stretches = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        first = np.diff(stretches, prepend=0) > 0
+        common, stretches = stretches[~first], stretches[first]  # a stretch lies in one token of either side: a link
+        links = a[np.searchsorted(a_ends, stretches)] << 32 | b[np.searchsorted(b_ends, stretches)]
+        counts = [np.diff(np.searchsorted(ends, last, side="right"), prepend=0) for ends in (a_ends, b_ends, common, stretches)]
+        places = np.cumsum(counts[3]) - counts[3]
+
+        group = np.concatenate([np.searchsorted(common, a_ends) * 2, np.searchsorted(common, b_ends) * 2 + 1])
+        inner = np.diff(group, append=-1) == 0  # the next token is in the same half of the same group
+        names = np.concatenate([self.sides[0].names(a, inner[: len(a)]), self.sides[1].names(b, inner[len(a) :])])
+        names = names[np.argsort(group, kind="stable")].tolist()
+        cuts = [0, *np.cumsum(counts[0] + counts[1]).tolist()]
+        texts = ["".join(names[x:y]) for x, y in zip(cuts, cuts[1:])]
+        self._remember(chunks, texts, np.stack([*counts[:3], np.zeros_like(last), places, counts[3]], axis=1), links[:, None])
+
+    def _remember(self, chunks: list[str], groups: list[str], figures: np.ndarray, links: np.ndarray) -> None:
+        self.known.update(zip(chunks, range(len(self.groups), len(self.groups) + len(chunks))))
+        self.groups += groups
+        figures[:, 4] += self.links.size
+        self.figures.add(figures)
+        self.links.add(links)
+
+
+class Side:
+    """The vocabulary of one tokenizer: the bytes of each id, and its digits with what follows them in a list of groups."""
+
+    def __init__(self, tokens: list[bytes], end: str):
+        self.tokens, self.lengths = tokens, np.array([len(t) for t in tokens])
+        self.inner = np.array([f"{i}," for i in range(len(tokens))], dtype=object)
+        self.last = np.array([f"{i}{end}" for i in range(len(tokens))], dtype=object)
+
+    def spell(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
+    def ends(self, ids: np.ndarray, coarse: np.ndarray) -> np.ndarray:
+        """Where each token ends. The tokenizer's own spans don't cut characters; the bytes of the tokens that share one do."""
+        shared = np.diff(coarse, append=coarse[-1] + 1) <= 0
+        shared |= np.diff(coarse, prepend=-1) <= 0
+        return np.where(shared, np.cumsum(self.lengths[ids]), coarse)
+
+    def names(self, ids: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        return np.where(inner, self.inner[ids], self.last[ids])
+
+
+class Rows:
+    """A growing table of whole numbers."""
+
+    def __init__(self, width: int):
+        self.data, self.size = np.empty((1024, width), np.int64), 0
+
+    def add(self, rows: np.ndarray) -> None:
+        end = self.size + len(rows)
+        if end > len(self.data):
+            self.data = np.concatenate([self.data[: self.size], np.empty((end, self.data.shape[1]), np.int64)])
+        self.data[self.size : end] = rows
+        self.size = end
+
+
+def byte_places(text: bytes) -> np.ndarray:
+    """The byte at which each character of a UTF-8 text starts, and the text's length."""
+    return np.append(np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80), len(text))
 
 
 @lru_cache(maxsize=2)
@@ -168,15 +212,17 @@ def _aligned_documents(docs: DataFrame, tokenizer_json: str, piece_model: bytes)
 
 def _summary(aligner: Aligner, numbers: np.ndarray, held: list) -> tuple:
     """Figures of one text; its distinct pairs and how often each is linked go to ``held``."""
-    numbers = numbers.tolist()
-    a, b, groups, differs = map(sum, zip(*map(aligner.figures.__getitem__, numbers))) if numbers else (0, 0, 0, 1)
-    if differs:
+    own = aligner.figures.data[numbers]
+    a, b, groups, differs = own[:, :4].sum(axis=0).tolist()
+    if differs or not len(numbers):
         held.append((np.empty(0, np.int64), np.empty(0, np.int64)))
         return 0, 0, 0, 0, ""
-    links = np.fromiter((x for n in numbers for x in aligner.links[n]), np.int64)
-    held.append(np.unique(links, return_counts=True))
-    text = ";".join(map(aligner.groups.__getitem__, numbers))
-    return a, b, groups, len(links), hashlib.sha256(text.encode()).hexdigest()
+    before = np.cumsum(own[:, 5]) - own[:, 5]
+    at = np.repeat(own[:, 4] - before, own[:, 5])
+    at += np.arange(len(at))
+    held.append(np.unique(aligner.links.data[at, 0], return_counts=True))
+    text = "".join(map(aligner.groups.__getitem__, numbers.tolist()))[:-1]
+    return a, b, groups, len(at), hashlib.sha256(text.encode()).hexdigest()
 
 
 def align_documents(docs: DataFrame, tokenizer_path: str, piece_model_path: str) -> DataFrame:

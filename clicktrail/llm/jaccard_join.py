@@ -42,8 +42,15 @@ PERCENT = 80
 CHUNK = 2000
 LEAF = 48
 
-#: Sets list all their shingles below this share of the hash range, so that a shingle missing there is known to be missing.
-LISTED = 0.2
+
+def listed_share(percent: int) -> float:
+    """Sets list all their shingles below this share of the hash range, so that a shingle missing there is known to be missing.
+
+    Linked sets may differ in ``1 - percent / 100`` of their shingles. Only
+    where more than that are listed can a set count on common ones among them,
+    and so leave regions. Below a half, hashes stay positive as signed numbers.
+    """
+    return min(0.45, (1 - percent / 100) * 4 / 3)
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -186,7 +193,7 @@ def _listed_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     if node not in seen:
                         seen.add(node)
                         first = n - -(-percent * n // 100) + 1
-                        keys = own[: max(first, int(np.searchsorted(own, np.uint64(LISTED * 2**64))))].view(np.int64)
+                        keys = own[: max(first, int(np.searchsorted(own, np.uint64(listed_share(percent) * 2**64))))].view(np.int64)
                 rows.append((doc_id, n, node, keys))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "n", "node", "keys"])
@@ -200,7 +207,7 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
     placed = sets.where("keys is not null").select("node", F.explode("keys").alias("key"))
     placed = placed.select("node", "key", F.min("node").over(key).alias("region"), F.max("node").over(key).alias("high"))
     lone = F.col("region") == F.col("high")
-    listed = (F.col("key") >= 0) & (F.col("key") < int(LISTED * 2**64))
+    listed = (F.col("key") >= 0) & (F.col("key") < int(listed_share(percent) * 2**64))
     places = written(
         placed.groupBy("node", F.when(~lone, F.col("region")).alias("region")).agg(F.sum(listed.cast("long")).alias("listed")),
         "jaccard-places",

@@ -7,7 +7,7 @@ from collections import Counter
 import sentencepiece
 from tokenizers import Tokenizer
 
-from clicktrail.llm.alignment import _BYTE_OF, align_documents, aligned
+from clicktrail.llm.alignment import _BYTE_OF, align_documents
 
 
 def brute_force(texts, tokenizer_dir):
@@ -81,10 +81,3 @@ def test_matches_brute_force(spark, documents, tokenizer_dir):
 def test_empty_table(spark, documents, tokenizer_dir):
     files = [os.path.join(tokenizer_dir, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     assert align_documents(documents(["x"]).where("doc_id < 0"), *files).count() == 0
-
-
-def test_groups_and_links_by_hand():
-    # Ends at 2, 5, 6 and at 3, 5, 6: the first two tokens of both lie crosswise.
-    groups, links = aligned([1, 2, 3], [7, 8, 9], [2, 5, 6], [3, 5, 6])
-    assert groups == [([1, 2], [7, 8]), ([3], [9])]
-    assert links == [1 << 32 | 7, 2 << 32 | 7, 2 << 32 | 8, 3 << 32 | 9]

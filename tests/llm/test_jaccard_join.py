@@ -9,6 +9,7 @@ import pytest
 
 from clicktrail.llm import jaccard_join
 from clicktrail.llm.components import components
+from clicktrail.llm.tables import written
 
 
 def _components(texts, size, percent):
@@ -56,3 +57,13 @@ def test_components_of_a_long_path_and_a_star(spark):
     edges = [*zip(nodes, nodes[1:]), *((1000, n) for n in range(1001, 1100)), (7, 7)]
     roots = dict(components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
     assert roots == {n: 0 for n in range(1, 200)} | {n: 1000 for n in range(1001, 1100)}
+
+
+def test_sets_leave_regions_that_hold_few_of_their_shingles(documents):
+    """Texts that share only a common passage must not stay together in its regions, also at the default threshold."""
+    rng = random.Random(3)
+    passage = " ".join(f"common{n}" for n in range(30))
+    texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(300)) + " " + passage for _ in range(200)]
+    docs = documents(texts).select("doc_id", "text")
+    sets = written(jaccard_join._listed_sets(docs, jaccard_join.SHINGLE, jaccard_join.PERCENT), "test-sets")
+    assert jaccard_join._regions(sets, jaccard_join.PERCENT).count() < 20
