@@ -11,12 +11,16 @@ ATTRIBUTES_MAP_TYPE = "map<string,string>"
 def parse_attributes(col: str | Column = "attributes") -> Column:
     """JSON object text -> map<string,string>.
 
-    NULL, empty, malformed, truncated and non-object text give NULL; string
+    NULL, empty, malformed, truncated and non-object text give NULL, and so do
+    text after the object and names or values in single quotes; string
     values are kept verbatim, numbers and nested values become their JSON
     text and JSON null becomes a NULL value. Duplicate keys stay in the map
     as Spark parses them; lookups with ``attribute`` return the first one.
     """
-    return F.from_json(col, ATTRIBUTES_MAP_TYPE)
+    # Spark's parser stops after the first value. As the first of exactly two array elements, the text must end there.
+    pair = F.concat(F.lit("["), col, F.lit(",{}]"))
+    parsed = F.from_json(pair, f"array<{ATTRIBUTES_MAP_TYPE}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 2, parsed[0])
 
 
 def first_key_wins(m: Column) -> Column:

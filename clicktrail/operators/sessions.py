@@ -186,7 +186,6 @@ def segment_table(
     vocab: Vocabulary = DEFAULT,
     with_purchase_ids: bool = True,
     with_stats: bool = False,
-    prior: DataFrame | None = None,
     extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per (user, segment) with closed, last-open labels and status.
@@ -195,10 +194,8 @@ def segment_table(
     aggregate here has a map-side partial form, so the shuffle carries one
     small row per segment and task. ``purchaseIds`` is collected only when
     asked for: the attribution path never needs the arrays. ``with_stats``
-    adds the event count and the first and last event time. ``prior``
-    (user keys and a boolean ``_priorAttributed``) tells which users had an
-    attributed segment before these events, for stepwise processing;
-    ``extra`` are further named aggregates kept in the output.
+    adds the event count and the first and last event time. ``extra`` are
+    further named aggregates kept in the output.
     """
     is_open = F.col("eventType") == vocab.open_event
     is_purchase = F.col("eventType") == vocab.purchase_event
@@ -234,12 +231,9 @@ def segment_table(
     )
     undecided = seg.where(F.col("status").isNull()).join(first_attributed, USER_KEYS, "left")
     earlier = F.coalesce(F.col("_first") < F.col("segment"), F.lit(False))
-    if prior is not None:
-        undecided = undecided.join(prior.select(*USER_KEYS, "_priorAttributed"), USER_KEYS, "left")
-        earlier = earlier | F.coalesce(F.col("_priorAttributed"), F.lit(False))
     undecided = undecided.withColumn(
         "status", F.when(earlier, F.lit(ORPHAN)).otherwise(F.lit(LEADING))
-    ).drop("_first", "_priorAttributed")
+    ).drop("_first")
     decided = seg.where(F.col("status").isNotNull())
     return decided.unionByName(undecided).select(
         *SEGMENT_KEYS,
@@ -274,15 +268,10 @@ def session_segments(
     )
 
 
-def emitted_sessions(
-    segments: DataFrame, vocab: Vocabulary = DEFAULT
-) -> DataFrame:
-    """Attributed and orphan segments with their session labels.
-
-    Orphans take the unknown sentinels. Keeps the internal user keys.
-    """
+def emitted_labels(segments: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Segments with the unknown sentinels as labels of orphans."""
     orphan = F.col("status") == ORPHAN
-    return segments.where(F.col("status").isin(*EMITTED)).withColumns(
+    return segments.withColumns(
         {
             "campaignId": F.when(orphan, F.lit(vocab.unknown_campaign)).otherwise(
                 F.col("campaignId")
@@ -294,6 +283,13 @@ def emitted_sessions(
     )
 
 
+def emitted_sessions(
+    segments: DataFrame, vocab: Vocabulary = DEFAULT
+) -> DataFrame:
+    """Attributed and orphan segments with their session labels. Keeps the internal user keys."""
+    return emitted_labels(segments.where(F.col("status").isin(*EMITTED)), vocab)
+
+
 def purchase_sessions(
     clicks: DataFrame, vocab: Vocabulary = DEFAULT, tuning: Tuning = TUNING
 ) -> DataFrame:

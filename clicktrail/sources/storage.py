@@ -52,16 +52,28 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     """Ids of the ``batch=<id>`` subfolders of ``folder`` whose write finished, ascending."""
-    if not path_exists(spark, folder):
-        return []
+    fs, p = _fs_path(spark, folder.rstrip("/") + "/batch=*/_SUCCESS")
+    paths = [status.getPath().toString() for status in fs.globStatus(p) or []]
+    return sorted(int(path.rsplit("batch=", 1)[1].split("/", 1)[0]) for path in paths)
+
+
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """True when a path matches the Hadoop glob ``pattern``."""
+    fs, p = _fs_path(spark, pattern)
+    return len(fs.globStatus(p) or []) > 0
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder and its subfolders."""
+    fs, p = _fs_path(spark, folder)
+    return fs.getContentSummary(p).getLength()
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The values of a whole-number partition column that ``folder`` has subfolders for, ascending."""
     fs, p = _fs_path(spark, folder)
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            if is_committed(spark, f"{folder.rstrip('/')}/{name}"):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(column + "="))
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

@@ -85,9 +85,7 @@ def start_sessions(
 
 def read_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The current emitted sessions of a sessions or attribution stream."""
-    return inc.current_sessions(inc.read_emitted(spark, root)).select(
-        *inc.SESSION_COLUMNS, "status"
-    )
+    return inc.sessions_table(spark, root, with_status=True)
 
 
 def attribution_feed(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
