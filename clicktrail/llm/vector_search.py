@@ -135,8 +135,8 @@ def _search(ids: np.ndarray, queries: np.ndarray, vectors: DataFrame, k: int) ->
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     gathered = vectors.mapInArrow(gather, FOUND).withColumn("rank", F.row_number().over(best)).where(F.col("rank") == k)
-    known = dict(gathered.select("query_id", "score").collect())  # one number for each query of the block
-    cutoff = np.array([known.get(i, -(2**62)) for i in ids.tolist()], dtype=np.float64)
+    known = dict(gathered.select("query_id", "score").collect())  # one number for each query with k entries
+    cutoff = np.array([known.get(i, -np.inf) for i in ids.tolist()], dtype=np.float64)
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list = []

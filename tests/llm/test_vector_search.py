@@ -35,6 +35,8 @@ def test_few_or_no_vectors(spark):
     kind = "vec_id bigint, embedding array<float>"
     two = spark.createDataFrame([(0, [1.0]), (1, [-1.0])], kind)
     assert [tuple(r) for r in vector_search.top_k(two, two).orderBy("query_id").collect()] == [(0, 1, 1, -4096), (1, 1, 0, -4096)]
+    far = spark.createDataFrame([(0, [4.2e7]), (1, [-4.2e7])], "vec_id bigint, embedding array<double>")
+    assert {r.score for r in vector_search.top_k(far, far).collect()} == {-((64 * 42_000_000) ** 2)}
     none = spark.createDataFrame([], kind)
     assert vector_search.top_k(none, none).collect() == []
     assert vector_search.top_k(none, two).collect() == []
