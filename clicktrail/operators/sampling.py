@@ -26,7 +26,7 @@ def event_sample(clicks: DataFrame, fraction: float = 0.01, seed: int = 42) -> D
     from files: the choice hashes the seed with a row's file and place in it,
     so the same files give the same sample however they are split.
     """
-    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     return clicks.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
