@@ -70,10 +70,10 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
-    """The values of a whole-number partition column that ``folder`` has subfolders for, ascending."""
-    fs, p = _fs_path(spark, folder)
-    names = [status.getPath().getName() for status in fs.listStatus(p)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(column + "="))
+    """The values of a whole-number partition column that ``folder`` has subfolders for, ascending; none if it doesn't exist."""
+    fs, p = _fs_path(spark, f"{folder}/{column}=*")
+    names = [status.getPath().getName() for status in fs.globStatus(p) or []]
+    return sorted(int(n.split("=", 1)[1]) for n in names)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
