@@ -21,6 +21,7 @@ class Vocabulary:
     campaign_key: str = "campaign_id"
     channel_key: str = "channel_id"
     purchase_key: str = "purchase_id"
+    query_key: str = "query"
 
     # Labels given when the attribute map or its key is missing.
     unknown_campaign: str = "unknownCampaignId"
@@ -41,7 +42,8 @@ class Vocabulary:
         "notification_received",
     )
 
-    # Browsing events used by the campaign funnel.
+    # Browsing events used by the campaign funnel and the search report.
+    search_event: str = "search_product"
     view_event: str = "view_product_details"
     cart_event: str = "add_to_cart"
 
