@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+#: Parts of a label's rows that are cut down to the sample's size before they meet.
+PARTS = 32
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[pa.Array, np.ndarray, dict]:
     """Texts and labels of up to ``per_label`` documents of each label, and how many documents have each label.
 
@@ -18,8 +22,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple
     to all tasks; the driver holds only the sampled texts.
     """
     counts = {r["label"]: r["n"] for r in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    first = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = labels.withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_label)
+    ids = labels.select("doc_id", "label", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"))
+    for keys in (["label", "part"], ["label"]):
+        first = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        ids = ids.withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_label)
     table = (
         docs.select("doc_id", "text")
         .where("text is not null")
