@@ -16,7 +16,7 @@ from clicktrail.functions.attributes import attribute, parse_attributes
 from clicktrail.functions.money import money_sum
 from clicktrail.functions.time import utc_day
 from clicktrail.functions.top import top_by_count
-from clicktrail.operators.events import confirmed_purchases, session_starts
+from clicktrail.operators.events import confirmed_purchases, session_starts, with_session_labels
 
 
 def campaign_revenue(attribution: DataFrame) -> DataFrame:
@@ -144,3 +144,27 @@ def campaign_channel_rollup(attribution: DataFrame) -> DataFrame:
     )
     level = F.when(F.col("_g") == 0, "pair").when(F.col("_g") == 1, "campaign").otherwise("total")
     return rolled.select(level.alias("level"), "campaignId", "channelId", "purchases", "revenue")
+
+
+def campaign_summary(clicks: DataFrame, attribution: DataFrame, vocab: Vocabulary = DEFAULT) -> DataFrame:
+    """Per campaign its opens, its most used channel, and its confirmed sessions, purchases and revenue."""
+    opens = with_session_labels(session_starts(clicks, vocab), vocab)
+    opened = (
+        opens.groupBy("campaignId", "channelId")
+        .agg(F.count("*").alias("opens"))
+        .groupBy("campaignId")
+        .agg(F.sum("opens").alias("opens"), top_by_count("channelId", "opens")["channelId"].alias("topChannelId"))
+    )
+    paid = confirmed_purchases(attribution).groupBy("campaignId").agg(
+        F.count_distinct("sessionId").alias("sessions"),
+        F.count_distinct("purchaseId").alias("purchases"),
+        money_sum("billingCost").alias("revenue"),
+    )
+    both = opened.unionByName(paid, allowMissingColumns=True).groupBy("campaignId")
+    return both.agg(
+        F.coalesce(F.max("opens"), F.lit(0)).alias("opens"),
+        F.max("topChannelId").alias("topChannelId"),
+        F.coalesce(F.max("sessions"), F.lit(0)).alias("sessions"),
+        F.coalesce(F.max("purchases"), F.lit(0)).alias("purchases"),
+        F.coalesce(F.max("revenue"), F.lit(0.0)).alias("revenue"),
+    )

@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.sources import exports as x
@@ -170,3 +170,59 @@ def upsert_purchases(spark: SparkSession, lines: DataFrame, root: str) -> str:
 
 def read_billing_table(spark: SparkSession, version_folder: str) -> DataFrame:
     return spark.read.parquet(version_folder).select(*BILLING_COLUMNS, "sourceFile")
+
+
+# --- billing history -------------------------------------------------------------------
+
+_VERSION = "purchaseId string, purchaseTime timestamp, billingCost double, isConfirmed boolean, validFrom date"
+
+
+def _read_versions(spark: SparkSession, folder: str, batches: list[int]) -> DataFrame:
+    if not batches:
+        return spark.createDataFrame([], _VERSION)
+    return spark.read.schema(_VERSION).parquet(*[f"{folder}/batch={b}" for b in batches])
+
+
+def record_purchase_history(spark: SparkSession, lines: DataFrame, root: str) -> None:
+    """Appends the versions that billing records took on the delivery days not recorded yet.
+
+    A version begins on a day after which the record's values differ from those
+    of the day before. Any number of days may be recorded in one run, and the
+    table is the same as with a run for each day. Finished versions are never
+    rewritten: a version ends where the record's next one begins. The last
+    folder is that of undated files, which every run writes anew.
+    """
+    folder = f"{root}/versions"
+    undated = int(UNDATED.strftime("%Y%m%d"))
+    done = [b for b in committed_batches(spark, folder) if b != undated]
+    days = [d for d in delivery_days(lines, x.PURCHASES_EXPORT) if int(d.strftime("%Y%m%d")) > max(done, default=0)]
+    purchases = lines.where(F.col("fileName").startswith(x.PURCHASES_EXPORT.prefix))
+    copies = later_copies(purchases, F.struct(delivery_day(F.col("fileName")), "fileName"))
+    rows = x.read_export(purchases.join(copies, "fileName", "left_anti"), x.PURCHASES_EXPORT).where("purchaseId is not null")
+    by_day = (
+        rows.withColumn("validFrom", delivery_day(F.col("fileName")))
+        .groupBy("purchaseId", "validFrom")
+        .agg(F.max_by(F.struct(*BILLING_COLUMNS[1:]), F.struct("fileName", "lineNumber")).alias("_values"))
+    )
+    for part in ([d for d in days if d != UNDATED], [d for d in days if d == UNDATED]):
+        if not part:
+            continue
+        known = _read_versions(spark, folder, done)
+        latest = known.groupBy("purchaseId").agg(
+            F.max("validFrom").alias("validFrom"), F.max_by(F.struct(*BILLING_COLUMNS[1:]), "validFrom").alias("_values")
+        )
+        fresh = by_day.where(F.col("validFrom").between(F.lit(part[0]), F.lit(part[-1])))
+        # A record has at most one row for each delivery day.
+        previous = F.lag("_values").over(Window.partitionBy("purchaseId").orderBy("validFrom"))
+        states = latest.withColumn("_new", F.lit(False)).unionByName(fresh.withColumn("_new", F.lit(True)))
+        versions = states.withColumn("_previous", previous).where(F.col("_new") & ~F.col("_values").eqNullSafe(F.col("_previous")))
+        batch = int(part[-1].strftime("%Y%m%d"))
+        versions.select("purchaseId", "_values.*", "validFrom").write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+        done.append(batch)
+
+
+def read_purchase_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each billing record with the days it was valid; ``validTo`` is NULL for the current one."""
+    folder = f"{root}/versions"
+    following = F.lead("validFrom").over(Window.partitionBy("purchaseId").orderBy("validFrom"))
+    return _read_versions(spark, folder, committed_batches(spark, folder)).withColumn("validTo", following)

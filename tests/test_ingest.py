@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from clicktrail.plans import ingest, ingest_sql
@@ -80,3 +82,38 @@ def test_undated_files_are_loaded_last(spark, scratch_dir):
     assert [r["billingCost"] for r in billing.collect()] == [12.5]
     assert_same_rows(events, data_dir, ingest_sql.CLICKSTREAM_INGEST)
     assert_same_rows(billing, data_dir, ingest_sql.PURCHASES_UPSERT)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_purchases_history_matches_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(ingest.purchases_history(spark, data_dir), data_dir, ingest_sql.PURCHASES_HISTORY)
+
+
+def test_nightly_report_matches_sql(spark, sf0001):
+    assert_same_rows(ingest.nightly_campaign_report(spark, sf0001), sf0001, ingest_sql.NIGHTLY_CAMPAIGN_REPORT)
+
+
+def test_versions_of_a_purchase(spark, scratch_dir):
+    """Made-up corrections: p1 changes and changes back, p2 is only repeated; recorded at once, and as the days arrive."""
+    paid, open_ = "p1\t2020-01-01 10:00:00\t10.0\tTRUE", "p1\t2020-01-01 10:00:00\t10.0\tFALSE"
+    other = "p2\t2020-01-01 11:00:00\t\tTRUE"
+    files = {
+        "exports/purchases/2020-01-01/a.tsv": [PURCHASE_HEADER, paid, open_, other],
+        "exports/purchases/2020-01-02/b.tsv": [PURCHASE_HEADER, other, paid],
+        "exports/purchases/2020-01-03/a (1).tsv": [PURCHASE_HEADER, paid, open_, other],
+        "exports/purchases/2020-01-04/c.tsv": [PURCHASE_HEADER, open_],
+        "exports/purchases/c.tsv": [PURCHASE_HEADER, open_, paid],
+    }
+    lines = load_export_lines(spark, _export(spark, scratch_dir, files))
+    day = lambda n: dt.date(2020, 1, n)
+    expected = {
+        ("p1", False, day(1), day(2)), ("p1", True, day(2), day(4)), ("p1", False, day(4), loader.UNDATED),
+        ("p1", True, loader.UNDATED, None), ("p2", True, day(1), None),
+    }
+    for name, ends in (("once", [4]), ("daily", [1, 2, 2, 3, 4, 4])):
+        for end in ends:
+            loader.record_purchase_history(spark, lines.where(loader.delivery_day(lines.fileName) <= day(end)), f"{scratch_dir}/{name}")
+        loader.record_purchase_history(spark, lines, f"{scratch_dir}/{name}")
+        rows = loader.read_purchase_history(spark, f"{scratch_dir}/{name}").collect()
+        assert {(r.purchaseId, r.isConfirmed, r.validFrom, r.validTo) for r in rows} == expected and len(rows) == len(expected)
