@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators import attribution as attr
 from clicktrail.operators import reports
+from clicktrail.sources.storage import stored
 from clicktrail.sources.tables import load_click_events, load_purchases
 
 
@@ -15,9 +16,14 @@ def _attribution(spark: SparkSession, data_dir: str, ordered: bool) -> DataFrame
     )
 
 
-def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every billing record matched to the session, campaign and channel that produced it."""
-    return _attribution(spark, data_dir, ordered=True)
+def purchase_attribution(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every billing record matched to the session, campaign and channel that produced it.
+
+    The attribution table is written to ``out``, or to a new state folder, and
+    the result is read from it, in order of billing time.
+    """
+    table = stored(_attribution(spark, data_dir, ordered=False), "purchase-attribution", out)
+    return table.orderBy(*attr.attribution_order())
 
 
 def result_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktrail.operators.attribution import attribute_purchases
+from clicktrail.operators.attribution import attribute_purchases, attribution_order
 from clicktrail.sources import exports as x
+from clicktrail.sources.storage import new_state_folder, stored
 from clicktrail.sources.tables import load_export_lines
 
 
@@ -24,9 +25,17 @@ def purchases_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.purchases_source(load_export_lines(spark, data_dir))
 
 
-def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export lines that do not fit their schema, with the reason."""
-    return x.quarantine(load_export_lines(spark, data_dir))
+def export_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Export lines that do not fit their schema, with the reason.
+
+    Writes them to the table ``quarantine``, and the typed rows of all other lines
+    to ``clickstream`` and ``purchases``, under ``out`` or a new state folder.
+    """
+    lines = load_export_lines(spark, data_dir)
+    out = out or new_state_folder(spark, "export-quarantine")
+    for name, schema in (("clickstream", x.CLICKSTREAM_EXPORT), ("purchases", x.PURCHASES_EXPORT)):
+        stored(x.good_rows(lines, schema), "export-quarantine", f"{out}/{name}")
+    return stored(x.quarantine(lines), "export-quarantine", f"{out}/quarantine")
 
 
 def export_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +43,19 @@ def export_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return x.export_redelivery(load_export_lines(spark, data_dir))
 
 
-def attribution_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_from_exports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The whole attribution computed from the export files instead of the tables.
 
     Every data line counts: a field that doesn't fit its type is NULL, so a
     bad field never loses an event that ends or labels a session. Every
-    delivered file counts too, re-delivered copies included.
+    delivered file counts too, re-delivered copies included. Writes the tables
+    ``attribution`` and ``quarantine``, which lists the lines with such fields,
+    under ``out`` or a new state folder.
     """
     lines = load_export_lines(spark, data_dir)
     clicks = x.clickstream_source(lines)
     purchases = x.purchases_source(lines)
-    return attribute_purchases(clicks, purchases)
+    out = out or new_state_folder(spark, "attribution-from-exports")
+    stored(x.quarantine(lines), "attribution-from-exports", f"{out}/quarantine")
+    table = stored(attribute_purchases(clicks, purchases, ordered=False), "attribution-from-exports", f"{out}/attribution")
+    return table.orderBy(*attribution_order())

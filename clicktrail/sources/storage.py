@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,6 +33,18 @@ def new_state_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame, job: str, path: str | None = None, table_column: str | None = None) -> DataFrame:
+    """The rows, written as a Parquet table and read back.
+
+    The table goes to ``path``, where none may exist yet, or else to a fresh
+    state folder of the job. ``table_column`` names a text column that deals the
+    rows out to subfolders ``<column>=<value>``, each a table by itself, in one pass.
+    """
+    path = path or new_state_folder(rows.sparkSession, job)
+    rows.write.partitionBy(*[table_column] * bool(table_column)).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

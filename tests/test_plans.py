@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
+from clicktrail.operators.attribution import attribute_purchases
 from clicktrail.plans import attribution, events, sessions
+from clicktrail.sources.tables import load_click_events, load_purchases
 
 
 def plan_of(df) -> str:
@@ -12,9 +14,10 @@ def plan_of(df) -> str:
 
 
 def test_attribution_has_no_python_and_prunes_the_scan(spark, sf0001):
-    plan = plan_of(attribution.purchase_attribution(spark, sf0001))
+    rows = attribute_purchases(load_click_events(spark, sf0001), load_purchases(spark, sf0001))
+    plan = plan_of(rows)
     assert "Python" not in plan and "ArrowEval" not in plan
-    text = attribution.purchase_attribution(spark, sf0001)._jdf.queryExecution().toString()
+    text = rows._jdf.queryExecution().toString()
     assert "PushedFilters: [In(eventType" in plan or "In(eventType" in text
     assert "ingestTime" not in plan
 
