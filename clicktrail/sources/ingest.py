@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.sources import exports as x
-from clicktrail.sources.storage import committed_batches, is_committed, new_state_folder
+from clicktrail.sources.storage import committed_batches, is_committed, new_state_folder, path_exists, stored
 
 
 UNDATED = dt.date(9999, 12, 31)
@@ -70,6 +70,11 @@ def later_copies(lines: DataFrame, order: Column) -> DataFrame:
     return copies.join(firsts, "group").where(F.col("fileName") != F.col("_first")).select("fileName")
 
 
+def _later_clickstream_copies(lines: DataFrame) -> DataFrame:
+    undated = delivery_day(F.col("fileName")) == F.lit(UNDATED)
+    return later_copies(lines, F.struct(undated, "fileName"))
+
+
 def load_clickstream_day(lines: DataFrame, day: dt.date, root: str) -> None:
     """Loads one delivery day of clickstream files into ``root`` (idempotent)."""
     schema = x.CLICKSTREAM_EXPORT
@@ -77,9 +82,13 @@ def load_clickstream_day(lines: DataFrame, day: dt.date, root: str) -> None:
         F.col("fileName").startswith(schema.prefix)
         & (delivery_day(F.col("fileName")) <= F.lit(day))
     )
-    undated = delivery_day(F.col("fileName")) == F.lit(UNDATED)
-    skipped = later_copies(delivered, F.struct(undated, "fileName"))
-    todays = _day_lines(lines, schema, day).join(skipped, "fileName", "left_anti")
+    skipped = _later_clickstream_copies(delivered)
+    _write_clickstream_day(_day_lines(lines, schema, day).join(skipped, "fileName", "left_anti"), day, root)
+
+
+def _write_clickstream_day(todays: DataFrame, day: dt.date, root: str) -> None:
+    """Writes the tables of one delivery day from the lines of the files to load."""
+    schema = x.CLICKSTREAM_EXPORT
     rows = x.validated(todays, schema)
     part = f"deliveryDay={day.isoformat()}"
     rows.where(F.col("problem").isNotNull()).select(
@@ -94,10 +103,28 @@ def load_clickstream_day(lines: DataFrame, day: dt.date, root: str) -> None:
 
 
 def ingest_clickstream(spark: SparkSession, lines: DataFrame, root: str) -> None:
-    """Loads every delivery day not loaded yet, in date order, and then all undated files."""
-    for day in delivery_days(lines, x.CLICKSTREAM_EXPORT):
-        if day == UNDATED or not is_committed(spark, f"{root}/clickstream/deliveryDay={day.isoformat()}"):
-            load_clickstream_day(lines, day, root)
+    """Loads every delivery day not loaded yet, in date order, and then all undated files.
+
+    Copies are looked for once, and the lines to load are dealt out to a folder
+    for each day in one pass. So a day reads its own lines only, however many days there are.
+    """
+    days = [
+        day
+        for day in delivery_days(lines, x.CLICKSTREAM_EXPORT)
+        if day == UNDATED or not is_committed(spark, f"{root}/clickstream/deliveryDay={day.isoformat()}")
+    ]
+    if not days:
+        return
+    delivered = lines.where(F.col("fileName").startswith(x.CLICKSTREAM_EXPORT.prefix))
+    day_of = delivery_day(F.col("fileName"))
+    todo = delivered.where(day_of.isin(days)).join(_later_clickstream_copies(delivered), "fileName", "left_anti")
+    by_day = new_state_folder(spark, "clickstream-days")
+    stored(todo.withColumn("day", day_of.cast("string")), "clickstream-days", by_day, "day")
+    for day in days:
+        folder = f"{by_day}/day={day.isoformat()}"
+        # A day has no folder when all its files are copies of others.
+        todays = spark.read.schema(lines.schema).parquet(folder) if path_exists(spark, folder) else lines.limit(0)
+        _write_clickstream_day(todays, day, root)
 
 
 def read_clickstream_table(spark: SparkSession, root: str) -> DataFrame:
