@@ -84,6 +84,18 @@ def test_undated_files_are_loaded_last(spark, scratch_dir):
     assert_same_rows(billing, data_dir, ingest_sql.PURCHASES_UPSERT)
 
 
+def test_copies_are_looked_for_once_for_all_days(spark, scratch_dir, monkeypatch):
+    event = "userId\teventId\teventTime\teventType\tattributes", "u1\t1\t2020-01-01 10:00:00\tapp_open\t"
+    files = {f"exports/clickstream/2020-01-0{day}/a.tsv": [*event, f"u{day % 3}\t2\t\tapp_close\t"] for day in range(1, 5)}
+    data_dir = _export(spark, scratch_dir, files)
+    searches, search = [], loader.x.export_redelivery
+    monkeypatch.setattr(loader.x, "export_redelivery", lambda lines: searches.append(1) or search(lines))
+    events = ingest.clickstream_ingest(spark, data_dir)
+    assert len(searches) == 1
+    assert {r["fileName"] for r in events.collect()} == set(sorted(files)[:3])
+    assert_same_rows(events, data_dir, ingest_sql.CLICKSTREAM_INGEST)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_purchases_history_matches_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
