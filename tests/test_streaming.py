@@ -72,3 +72,18 @@ def test_light_streams_equal_batch(spark, scratch_dir):
 
             want = hourly_event_counts(all_rows)
         assert _sorted(read(spark, out)) == _sorted(want), name
+
+
+def test_dedup_does_not_read_the_rows_passed_before(spark, scratch_dir):
+    parts = _rows()
+    all_rows = spark.createDataFrame([r for p in parts for r in p], CLICK_EVENTS_SCHEMA)
+    out, ck, src = (os.path.join(scratch_dir, n) for n in ("out", "ck", "src"))
+    _feed(spark, src, parts[:2], lambda s: jobs.start_dedup(s, out, ck))
+    before = {r.eventId for r in jobs.read_dedup(spark, out).collect() if r.userId == "a"}
+    passed = f"{out}/passed"
+    os.rename(passed, f"{out}/aside")
+    _feed(spark, src, parts[2:], lambda s: jobs.start_dedup(s, out, ck))
+    later = jobs.read_dedup(spark, out).collect()
+    assert before and [(r.userId, r.eventId) for r in later] == [("b", "1")]
+    earlier = spark.read.parquet(f"{out}/aside").select(*later[0].__fields__)
+    assert _sorted(earlier.union(jobs.read_dedup(spark, out))) == _sorted(quality.dedup_events(all_rows).drop("copies"))
