@@ -192,7 +192,8 @@ def export_redelivery(lines: DataFrame) -> DataFrame:
     map-side combined aggregate. Each candidate is then checked line by
     line against the group's smallest fileName with an equi-join, so no
     pairs of files are ever built and a hash collision cannot merge files
-    that differ.
+    that differ. The candidates, a row for each file, go to every task, so
+    that only their lines are shuffled.
     """
     line_hash = F.xxhash64("lineNumber", "line").cast("decimal(38,0)")
     line_hash2 = F.hash("line", "lineNumber").cast("decimal(38,0)")
@@ -208,10 +209,11 @@ def export_redelivery(lines: DataFrame) -> DataFrame:
     candidates = files.join(groups.where(F.col("_copies") > 1), fingerprint).select(
         "fileName", "group", "lines"
     )
-    mine = lines.join(candidates.select("fileName", "group"), "fileName").select(
+    mine = lines.join(F.broadcast(candidates.select("fileName", "group")), "fileName").select(
         "fileName", "group", "lineNumber", "line"
     )
-    leader_lines = lines.select(
+    leaders = groups.where(F.col("_copies") > 1).select(F.col("group").alias("fileName"))
+    leader_lines = lines.join(F.broadcast(leaders), "fileName", "left_semi").select(
         F.col("fileName").alias("group"), "lineNumber", F.col("line").alias("_leader")
     )
     same = (

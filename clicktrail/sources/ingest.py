@@ -64,10 +64,14 @@ def _day_lines(lines: DataFrame, schema: x.ExportSchema, day: dt.date) -> DataFr
 
 
 def later_copies(lines: DataFrame, order: Column) -> DataFrame:
-    """The fileName of every re-delivered copy except the first in ``order``."""
+    """The fileName of every re-delivered copy except the first in ``order``.
+
+    There are few names next to the lines of the files, so a join with them
+    sends the names to every task and leaves the lines where they are.
+    """
     copies = x.export_redelivery(lines)
     firsts = copies.groupBy("group").agg(F.min_by("fileName", order).alias("_first"))
-    return copies.join(firsts, "group").where(F.col("fileName") != F.col("_first")).select("fileName")
+    return F.broadcast(copies.join(firsts, "group").where(F.col("fileName") != F.col("_first")).select("fileName"))
 
 
 def _later_clickstream_copies(lines: DataFrame) -> DataFrame:

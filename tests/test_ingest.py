@@ -96,6 +96,18 @@ def test_copies_are_looked_for_once_for_all_days(spark, scratch_dir, monkeypatch
     assert_same_rows(events, data_dir, ingest_sql.CLICKSTREAM_INGEST)
 
 
+def test_lines_are_not_moved_to_leave_out_copies(spark, sf0001):
+    lines = load_export_lines(spark, sf0001)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables above it
+    try:
+        plan = lines.join(loader.later_copies(lines, lines.fileName), "fileName", "left_anti")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joins = [line for line in plan.splitlines() if "Join [fileName" in line and ("LeftAnti" in line or "LeftSemi" in line)]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_purchases_history_matches_sql(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
