@@ -9,6 +9,7 @@ is a repeat, with all suffixes below it as its occurrences.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ from clicktrail.llm.text import as_texts, slices
 WINDOW = 50
 GRAM = 12
 EDGE = 10
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 Suffix = tuple[int, int]  # text and position
 
@@ -96,7 +98,14 @@ WORDS = Symbols(_word_values, _packed_words, 8)
 PACKED_WORDS = Symbols(_packed_values, _packed, 8)
 
 
-def remove_repeated_words(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
+def _without_words(text: bytes, cuts: list[tuple[int, int]]) -> bytes:
+    """The text without the given ranges of words, each with the white space up to the next word."""
+    starts = [m.start() for m in WORD.finditer(text)] + [len(text)]
+    edges = [0, *(starts[x] for cut in cuts for x in cut), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
+def remove_repeated_words(docs: DataFrame, window: int = WINDOW, gram: int = GRAM, as_text: bool = False) -> DataFrame:
     """Removes every word covered by ``window`` consecutive words that also occur in a document with a smaller id.
 
     The document with the smallest id keeps a shared passage, and windows are
@@ -116,10 +125,12 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, gram: int = GRA
         for part in slices(batches):
             rows = []
             for text, own in zip(part.column("text").to_pylist(), part.column("runs").to_pylist()):
-                words = (text or "").encode().split()
-                edges = [0, *(x for cut in merged(own or [], window) for x in cut), len(words)]
+                text, cuts = (text or "").encode(), merged(own or [], window)
+                words = text.split()
+                edges = [0, *(x for cut in cuts for x in cut), len(words)]
                 kept = [w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]]
-                rows.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
+                left = _without_words(text, cuts) if as_text else b" ".join(kept)
+                rows.append((left.decode(), len(words), len(words) - len(kept)))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64()))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "kept", "n_words", "n_removed"])
 

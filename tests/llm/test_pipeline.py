@@ -35,6 +35,15 @@ def test_a_repeated_row_keeps_its_text_once(spark, sf0001):
     assert [r["piece"] for r in pieces] == list(range(len(pieces))) and pieces
 
 
+def test_short_passages_of_many_words_stay_in_one_document(spark, sf0001):
+    passage = " ".join(f"w{n}" for n in range(60))  # made up, under 400 bytes
+    texts = [f"first  page\n\n{passage}\nends here ", f"second\tsheet\n\n{passage}\nstops  there", "a page \n of its own"]
+    row = load(spark, sf0001, "documents").limit(1)
+    docs = spark.createDataFrame([r for n, t in enumerate(texts) for r in row.withColumns({"doc_id": F.lit(n).cast("long"), "text": F.lit(t)}).collect()], row.schema)
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, sf0001).collect()}
+    assert found == {0: texts[0], 1: "second\tsheet\n\nstops  there", 2: texts[2]}
+
+
 def test_run_packs_documents(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001)
     assert rows.columns[:2] == ["doc_id", "piece"] and rows.count() > 0
