@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm import exact_dedup, jaccard_join, jobs, packing, suffix_array, suffix_tree, toxicity
-from clicktrail.llm.tables import fold, load, written
+from clicktrail.llm.tables import fold, load, written, written_alone
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,9 +46,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     Strings of 400 bytes or more that occur more than once go everywhere. Of the
     shorter passages, those of 50 words or more stay in the first document that has them.
     """
-    left = suffix_array.remove_repeated_bytes(docs, as_text=True).select("doc_id", F.col("kept").alias("text"))
-    left = suffix_tree.remove_repeated_words(written(left, "pipeline-long-passages"), as_text=True)
-    left = left.select("doc_id", F.col("kept").alias("text"))
+    def without_long_passages() -> DataFrame:
+        return suffix_array.remove_repeated_bytes(docs, as_text=True).select("doc_id", F.col("kept").alias("text"))
+
+    left = written_alone(without_long_passages, "pipeline-long-passages")
+    left = suffix_tree.remove_repeated_words(left, as_text=True).select("doc_id", F.col("kept").alias("text"))
     out = docs.drop("text", "n_chars").join(left, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
     return out.select(docs.columns)
 

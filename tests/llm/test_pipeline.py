@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clicktrail.llm.tables import load, written
+from clicktrail.llm.tables import load, written, written_alone
+from clicktrail.sources.storage import path_exists
 
 
 def test_stages_in_turn(spark, sf0001):
@@ -44,6 +45,17 @@ def test_short_passages_of_many_words_stay_in_one_document(spark, sf0001):
     assert found == {0: texts[0], 1: "second\tsheet\n\nstops  there", 2: texts[2]}
 
 
+def test_only_the_result_of_several_writes_is_left(spark):
+    steps = []
+
+    def make():
+        steps.append(written(spark.range(5), "test-step"))
+        return steps[0].where("id > 2")
+
+    assert {r.id for r in written_alone(make, "test-result").collect()} == {3, 4}
+    assert not any(path_exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_run_packs_documents(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001)
     assert rows.columns[:2] == ["doc_id", "piece"] and rows.count() > 0
