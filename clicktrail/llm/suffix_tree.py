@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.repeats import Symbols, merged, repeated_windows
+from clicktrail.llm.tables import written_alone
 from clicktrail.llm.text import as_texts, slices
 
 WINDOW = 50
@@ -118,7 +119,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW, gram: int = GRA
     texts = docs.where("text is not null").select(
         F.col("doc_id").alias("id"), "text", F.lit(1).cast("long").alias("weight"), F.col("doc_id").alias("owner")
     )
-    runs = repeated_windows(texts, WORDS, _solve, window, gram, PACKED_WORDS).withColumnRenamed("id", "doc_id")
+    runs = written_alone(lambda: repeated_windows(texts, WORDS, _solve, window, gram, PACKED_WORDS), "repeats-runs").withColumnRenamed("id", "doc_id")
     earlier = F.filter("runs", lambda r: r.owner < F.col("doc_id"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,8 @@
 Each stage takes the documents that its predecessor kept and returns the
 documents that it keeps; the last returns the packed sequences. A stage's
 result is written before the next one reads it, so a lost executor or a restart
-costs one stage at most.
+costs one stage at most. What a stage needs on the way is deleted as soon as it
+has found what to drop, so that the stages' tables don't pile up.
 """
 
 from __future__ import annotations
@@ -30,13 +31,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     A row that repeats a document's id counts as the same document. The later
     stages need unique ids.
     """
-    kept = docs.join(exact_dedup.exact_duplicates(docs).where("not kept"), "doc_id", "left_anti")
+    dropped = written_alone(lambda: exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id"), "pipeline-exact-copies")
+    kept = docs.join(dropped, "doc_id", "left_anti")
     return kept.select(docs.columns).dropDuplicates(["doc_id"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    copies = jaccard_join.near_duplicates(docs).where("component_id != doc_id")
+    copies = written_alone(lambda: jaccard_join.near_duplicates(docs).where("component_id != doc_id").select("doc_id"), "pipeline-near-copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

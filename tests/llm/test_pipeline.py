@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -56,6 +58,15 @@ def test_only_the_result_of_several_writes_is_left(spark):
     assert not any(path_exists(spark, path) for path in steps[0].inputFiles())
 
 
+def test_stages_leave_no_texts_behind(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr("clicktrail.llm.tables.new_state_folder", lambda spark, name: str(tmp_path / f"{name}-{uuid.uuid4().hex}"))
+    docs = load(spark, sf0001, "documents")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages):
+        stage(spark, docs, sf0001)
+    left = {path.name.rsplit("-", 1)[0] for path in tmp_path.iterdir()}
+    assert left == {"pipeline-exact-copies", "pipeline-near-copies", "pipeline-long-passages", "repeats-runs"}
+
+
 def test_run_packs_documents(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001)
     assert rows.columns[:2] == ["doc_id", "piece"] and rows.count() > 0
