streaming_event_counts: keep the users of each hour in the state store

Symptom: every micro-batch read its rows twice and joined them with all (hour, type, user) rows seen before, so its cost grew with the length of the stream.
Evidence: 285,786 clicks in daily micro-batches took 4,799,265 rows read, 139 MB of shuffle and 29 sort-merge joins.
Fix: one streaming aggregation counts events per hour and type and remembers their users in Spark's state store, on disk; a micro-batch moves only its own rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1249 -> 1686 s, shuffle 15.63 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 14.89 -> 1.33 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4694 -> 4205 s, shuffle 93.30 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 98.12 -> 7.95 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1128 -> 1920 s, shuffle 13.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 13.50 -> 1.32 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -13,7 +13,7 @@ unfinished one with the same id and its writes replace the partial ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -36,35 +36,11 @@ STATE_ON_DISK = {
 }
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField("batch", LongType())])
-
-
-def _read_before(
-    spark: SparkSession, folder: str, batch_id: int, schema: StructType, inclusive: bool = False
-) -> DataFrame:
-    """Rows written by finished micro-batches with ids below (or up to) ``batch_id``."""
-    done = [
-        b for b in committed_batches(spark, folder) if b < batch_id or (inclusive and b == batch_id)
-    ]
-    if not done:
-        return spark.createDataFrame([], _with_batch(schema))
-    return spark.read.schema(_with_batch(schema)).parquet(folder).where(F.col("batch").isin(done))
-
-
 def _latest(spark: SparkSession, folder: str, batch_id: int) -> str | None:
     done = [b for b in committed_batches(spark, folder) if b < batch_id]
     return f"{folder}/batch={done[-1]}" if done else None
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def _start_with_state_on_disk(writer: DataStreamWriter, spark: SparkSession, checkpoint: str) -> StreamingQuery:
     """Starts a query whose state may outgrow the executors' memory.
 
@@ -213,38 +189,32 @@ COUNTS_SCHEMA = StructType(
         StructField("users", LongType()),
     ]
 )
-TRIPLES_SCHEMA = StructType(
-    [
-        StructField("windowStart", CLICKSTREAM_SCHEMA["eventTime"].dataType),
-        StructField("eventType", CLICKSTREAM_SCHEMA["eventType"].dataType),
-        StructField("userId", CLICKSTREAM_SCHEMA["userId"].dataType),
-    ]
-)
 
 
 def start_event_counts(clicks: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
     """Hourly event and distinct-user counts per event type, late rows included.
 
-    The (hour, type, user) triples seen so far are the state: a micro-batch
-    adds a user to a window's count only for triples it sees for the first
-    time, and adds all its rows to the event counts. No watermark drops
-    anything, so rows days late still update their hour.
+    Spark's state store keeps the events of each (hour, type) and which users it
+    has had, so a micro-batch moves its own rows only. All rows of a micro-batch
+    carry the same processing time: a user is new to an hour and type when its
+    first and its last one are equal. No watermark drops anything, so rows days
+    late still update their hour.
     """
     spark = clicks.sparkSession
+    rows = clicks.where(F.col("eventTime").isNotNull()).select(
+        utc_hour("eventTime").alias("windowStart"), "eventType", "userId", F.current_timestamp().alias("_now")
+    )
+    seen = rows.groupingSets([COUNT_KEYS, [*COUNT_KEYS, "userId"]], *COUNT_KEYS, "userId").agg(
+        (F.grouping("userId") == 1).alias("_all_users"),
+        F.count(F.lit(1)).alias("events"),
+        F.min("_now").alias("_first"),
+        F.max("_now").alias("_last"),
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("eventTime").isNotNull()).select(
-            utc_hour("eventTime").alias("windowStart"), "eventType", "userId"
-        )
-        events = rows.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("events"))
-        triples = rows.where(F.col("userId").isNotNull()).distinct()
-        seen = _read_before(spark, f"{root}/triples", batch_id, TRIPLES_SCHEMA).drop("batch")
-        fresh = triples.join(
-            seen, _null_safe_keys(triples, seen, ["windowStart", "eventType", "userId"]), "left_anti"
-        )
-        fresh.write.mode("overwrite").parquet(f"{root}/triples/batch={batch_id}")
-        users = spark.read.parquet(f"{root}/triples/batch={batch_id}").groupBy(*COUNT_KEYS).agg(
-            F.count(F.lit(1)).alias("users")
+        new_user = F.expr("not _all_users and userId is not null and _first = _last")
+        changed = batch.groupBy(*COUNT_KEYS).agg(
+            F.max(F.when(F.col("_all_users"), F.col("events"))).alias("events"), F.count_if(new_user).alias("users")
         )
         previous = _latest(spark, f"{root}/counts", batch_id)
         before = (
@@ -253,17 +223,13 @@ def start_event_counts(clicks: DataFrame, root: str, checkpoint: str) -> Streami
             else spark.createDataFrame([], COUNTS_SCHEMA)
         )
         merged = (
-            before.unionByName(events, allowMissingColumns=True)
-            .unionByName(users, allowMissingColumns=True)
+            before.unionByName(changed)
             .groupBy(*COUNT_KEYS)
-            .agg(
-                F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
-                F.coalesce(F.sum("users"), F.lit(0)).alias("users"),
-            )
+            .agg(F.max("events").alias("events"), F.sum("users").alias("users"))
         )
         merged.write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
 
-    return clicks.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).start()
+    return _start_with_state_on_disk(seen.writeStream.outputMode("update").foreachBatch(process), spark, checkpoint)
 
 
 def read_event_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import uuid
 
 from clicktrail.operators import quality, reports
 from clicktrail.operators import sessions as S
+from clicktrail.operators.activity import hourly_event_counts
 from clicktrail.sources.tables import CLICK_EVENTS_SCHEMA
 from clicktrail.streaming import jobs
 from tests.oracle import normalized
@@ -68,8 +69,6 @@ def test_light_streams_equal_batch(spark, scratch_dir):
         out, ck, src = (os.path.join(scratch_dir, name, n) for n in ("out", "ck", "src"))
         _feed(spark, src, parts, lambda s: start(s, out, ck))
         if want is None:
-            from clicktrail.operators.activity import hourly_event_counts
-
             want = hourly_event_counts(all_rows)
         assert _sorted(read(spark, out)) == _sorted(want), name
 
@@ -87,3 +86,21 @@ def test_dedup_does_not_read_the_rows_passed_before(spark, scratch_dir):
     assert before and [(r.userId, r.eventId) for r in later] == [("b", "1")]
     earlier = spark.read.parquet(f"{out}/aside").select(*later[0].__fields__)
     assert _sorted(earlier.union(jobs.read_dedup(spark, out))) == _sorted(quality.dedup_events(all_rows).drop("copies"))
+
+
+def test_event_counts_keep_odd_rows_and_no_table_of_the_users_seen(spark, scratch_dir):
+    later = T0 + dt.timedelta(hours=30)
+    odd = [
+        (None, "1", T0, "app_open", None, T0),
+        (None, "2", T0, None, None, T0),
+        ("a", "3", T0, None, None, T0),
+        ("a", "4", None, "app_open", None, T0),
+        ("", "5", T0, "app_open", None, T0),
+    ]
+    parts = [odd, [("a", "6", later, "app_open", None, later), *odd[:1]], odd + [("b", "7", T0, None, None, later)]]
+    all_rows = spark.createDataFrame([r for p in parts for r in p], CLICK_EVENTS_SCHEMA)
+    out, ck, src = (os.path.join(scratch_dir, n) for n in ("out", "ck", "src"))
+    _feed(spark, src, parts[:2], lambda s: jobs.start_event_counts(s, out, ck))
+    _feed(spark, src, parts[2:], lambda s: jobs.start_event_counts(s, out, ck))
+    assert _sorted(jobs.read_event_counts(spark, out)) == _sorted(hourly_event_counts(all_rows))
+    assert os.listdir(out) == ["counts"]
