@@ -9,7 +9,8 @@ import uuid
 from clicktrail.operators import quality, reports
 from clicktrail.operators import sessions as S
 from clicktrail.operators.activity import hourly_event_counts
-from clicktrail.sources.tables import CLICK_EVENTS_SCHEMA
+from clicktrail.operators.attribution import attribute_purchases
+from clicktrail.sources.tables import CLICK_EVENTS_SCHEMA, PURCHASES_SCHEMA
 from clicktrail.streaming import jobs
 from tests.oracle import normalized
 from tests.test_sessions import T0, event
@@ -104,3 +105,23 @@ def test_event_counts_keep_odd_rows_and_no_table_of_the_users_seen(spark, scratc
     _feed(spark, src, parts[2:], lambda s: jobs.start_event_counts(s, out, ck))
     assert _sorted(jobs.read_event_counts(spark, out)) == _sorted(hourly_event_counts(all_rows))
     assert os.listdir(out) == ["counts"]
+
+
+def test_attribution_keeps_only_session_events_of_a_micro_batch(spark, scratch_dir, monkeypatch):
+    kept, step = set(), jobs.inc.attribution_step
+
+    def seen(spark, root, batch, clicks, billing, *more):
+        kept.update(r.eventType for r in clicks.collect())
+        step(spark, root, batch, clicks, billing, *more)
+
+    monkeypatch.setattr(jobs.inc, "attribution_step", seen)
+    browsing = [("a", "b1", T0, "search_product", None, T0), ("a", "b2", T0, None, None, T0)]
+    rows = [event("a", i, t) for i, t in enumerate("Oa P1 C".split())] + browsing
+    billing = spark.createDataFrame([("p1", T0, 1.0, True), ("p9", T0, 2.0, True)], PURCHASES_SCHEMA)
+    out, ck, src, bills = (os.path.join(scratch_dir, n) for n in ("out", "ck", "src", "bills"))
+    billing.write.parquet(bills)
+    purchases = spark.readStream.schema(PURCHASES_SCHEMA).parquet(bills)
+    _feed(spark, src, [rows], lambda s: jobs.start_attribution(s, purchases, out, ck))
+    assert kept == {"app_open", "purchase", "app_close"}
+    want = attribute_purchases(spark.createDataFrame(rows, CLICK_EVENTS_SCHEMA), billing, ordered=False)
+    assert want.count() == 1 and _sorted(jobs.read_attribution(spark, out)) == _sorted(want)
